@@ -8,11 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake.functions.expressions import format_percent as _format_percent
+from carelake.operators.clean import clean_table
 from carelake.plans import metrics as m
 from carelake.plans import risk as r
-from carelake.session import read_table
+from carelake.session import read_table, work_path
 from carelake.sources.export import export_csv, read_exported_csv
-from carelake.session import work_path
 
 
 def _providers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,3 +161,10 @@ def result_export(spark: SparkSession, data_dir: str) -> DataFrame:
     path = work_path(spark, "state_staffing_correlation_csv")
     export_csv(result, path)
     return read_exported_csv(spark, path, result.schema)
+
+
+def cleaned_state_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """State staffing-readmission correlation after both tables are cleaned with their own statistics."""
+    providers = clean_table(_providers(spark, data_dir), exclude=("ccn",))
+    vbp = clean_table(_vbp(spark, data_dir), exclude=("ccn",))
+    return m.state_staffing_correlation(m.staffing_readmission_pairs(vbp, providers))
