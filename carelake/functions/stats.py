@@ -6,7 +6,9 @@ Spark's ``percentile`` keeps every distinct value of a group in one buffer, so a
 percentile over a large, high-cardinality column finishes in a single task. ``exact_quantiles``
 instead narrows down on each wanted rank by range refinement:
 
-1. one aggregate gives ``count``, ``min`` and ``max`` per column;
+1. one job counts rows per distinct value (cached) and gives rows, distinct values, ``min`` and
+   ``max`` per column; when the distinct values of all columns number at most ``collect_limit``
+   their counts settle every quantile directly;
 2. each wanted rank starts with the range ``[min, max]``; a pass splits every open range into
    ``buckets`` equal-width buckets and counts rows, minimum and maximum per bucket (a partial
    aggregate; only ``buckets`` rows per range reach the driver);
@@ -14,8 +16,10 @@ instead narrows down on each wanted rank by range refinement:
 4. a range whose row count is at most ``collect_limit`` is finished by counting its distinct
    values, which are then few enough to return.
 
+The driver never holds more than ``collect_limit`` value counts or ``buckets`` rows per range.
+
 The number of passes depends on the spread of the values, not on the row count; typical columns
-finish in two or three passes over the cached numeric values. Quantiles interpolate linearly
+finish in two or three passes over the cached value counts. Quantiles interpolate linearly
 between the neighbouring order statistics: ``v[floor(h)] + (v[ceil(h)] - v[floor(h)]) * frac(h)``
 with ``h = p * (n - 1)``.
 
@@ -27,6 +31,7 @@ per partition) and keeps, per column, the value with most rows, ties to the smal
 
 from __future__ import annotations
 
+import datetime
 import math
 from collections import defaultdict
 from typing import Any
@@ -39,7 +44,7 @@ from pyspark.sql import types as T
 from carelake.functions.expressions import col, nan_to_null
 
 DEFAULT_BUCKETS = 1024
-DEFAULT_COLLECT_LIMIT = 20_000
+DEFAULT_COLLECT_LIMIT = 50_000
 _MAX_PASSES = 256
 
 
@@ -88,111 +93,35 @@ def exact_quantiles(
     if not columns or not probs:
         return result
     spark = df.sparkSession
-    values = long_doubles(df, columns).persist(StorageLevel.MEMORY_AND_DISK)
+    # Rows per distinct value, cached: every later pass reads these counts, not the rows.
+    counted = (
+        long_doubles(df, columns)
+        .groupBy("cid", "value")
+        .agg(F.count(F.lit(1)).alias("c"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
     try:
-        stats = values.groupBy("cid").agg(
-            F.count(F.lit(1)).alias("n"), F.min("value").alias("lo"), F.max("value").alias("hi")
-        )
-        # Open searches: (cid, rank) -> [lo, hi, rows_below_lo, rows_in_range]
-        pending: dict[tuple[int, int], list] = {}
-        found: dict[tuple[int, int], float] = {}
-        sizes: dict[int, int] = {}
-        for row in stats.collect():
-            sizes[row.cid] = row.n
-            for p in probs:
-                h = p * (row.n - 1)
-                for k in {int(math.floor(h)), int(math.ceil(h))}:
-                    pending[(row.cid, k)] = [row.lo, row.hi, 0, row.n]
-
-        range_schema = T.StructType(
-            [
-                T.StructField("rid", T.IntegerType(), False),
-                T.StructField("cid", T.IntegerType(), False),
-                T.StructField("lo", T.DoubleType(), False),
-                T.StructField("hi", T.DoubleType(), False),
-            ]
-        )
-        passes = 0
-        while pending:
-            passes += 1
-            for key, (lo, hi, _, _) in list(pending.items()):
-                if lo == hi:
-                    found[key] = lo
-                    del pending[key]
-            if not pending:
-                break
-            # Searches on the same column and range share one scan.
-            ranges: dict[tuple[int, float, float], list[tuple[int, int]]] = defaultdict(list)
-            for key, (lo, hi, _, _) in pending.items():
-                ranges[(key[0], lo, hi)].append(key)
-            small, large = [], []
-            for rid, (rng, keys) in enumerate(ranges.items()):
-                rows = pending[keys[0]][3]
-                force_small = passes >= _MAX_PASSES
-                (small if rows <= collect_limit or force_small else large).append((rid, rng, keys))
-
-            if small:
-                table = spark.createDataFrame(
-                    [(rid, cid, lo, hi) for rid, (cid, lo, hi), _ in small], range_schema
-                )
-                counted = (
-                    values.join(F.broadcast(table), "cid")
-                    .where((F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi")))
-                    .groupBy("rid", "value")
-                    .agg(F.count(F.lit(1)).alias("c"))
-                    .collect()
-                )
-                by_range: dict[int, list[tuple[float, int]]] = defaultdict(list)
-                for r in counted:
-                    by_range[r.rid].append((r.value, r.c))
-                for rid, _, keys in small:
-                    ordered = sorted(by_range[rid])
-                    for key in keys:
-                        target = key[1] - pending[key][2]
-                        seen = 0
-                        for v, c in ordered:
-                            seen += c
-                            if seen > target:
-                                found[key] = v
-                                break
-                        del pending[key]
-
-            if large:
-                table = spark.createDataFrame(
-                    [(rid, cid, lo, hi) for rid, (cid, lo, hi), _ in large], range_schema
-                )
-                counted = (
-                    values.join(F.broadcast(table), "cid")
-                    .where((F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi")))
-                    .withColumn("b", _bucket_of(F.col("lo"), F.col("hi"), buckets))
-                    .groupBy("rid", "b")
-                    .agg(
-                        F.count(F.lit(1)).alias("c"),
-                        F.min("value").alias("bmin"),
-                        F.max("value").alias("bmax"),
-                    )
-                    .collect()
-                )
-                by_range_b: dict[int, list] = defaultdict(list)
-                for r in counted:
-                    by_range_b[r.rid].append((r.b, r.c, r.bmin, r.bmax))
-                for rid, _, keys in large:
-                    ordered = sorted(by_range_b[rid])
-                    for key in keys:
-                        state = pending[key]
-                        target = key[1] - state[2]
-                        below = 0
-                        for _, c, bmin, bmax in ordered:
-                            if below + c > target:
-                                pending[key] = [bmin, bmax, state[2] + below, c]
-                                break
-                            below += c
+        stats = counted.groupBy("cid").agg(
+            F.sum("c").alias("n"),
+            F.count(F.lit(1)).alias("d"),
+            F.min("value").alias("lo"),
+            F.max("value").alias("hi"),
+        ).collect()
+        if sum(r.d for r in stats) <= collect_limit:
+            by_col: dict[int, list[tuple[float, int]]] = defaultdict(list)
+            for r in counted.collect():
+                by_col[r.cid].append((r.value, r.c))
+            for i, c in enumerate(columns):
+                result[c] = _quantiles_from_counts(sorted(by_col.get(i, [])), probs)
+            return result
+        found = _refine(spark, counted, stats, probs, buckets, collect_limit)
     finally:
-        values.unpersist()
+        counted.unpersist()
 
+    sizes = {r.cid: r.n for r in stats}
     for i, c in enumerate(columns):
         n = sizes.get(i, 0)
-        if n == 0:
+        if not n:
             continue
         qs = []
         for p in probs:
@@ -205,6 +134,126 @@ def exact_quantiles(
     return result
 
 
+def _refine(spark, counted: DataFrame, stats, probs, buckets: int, collect_limit: int) -> dict:
+    """Values at the wanted ranks by range refinement over cached ``(cid, value, c)`` counts."""
+    # Open searches: (cid, rank) -> [lo, hi, rows_below_lo, distinct_values_in_range]
+    pending: dict[tuple[int, int], list] = {}
+    found: dict[tuple[int, int], float] = {}
+    for row in stats:
+        for p in probs:
+            h = p * (row.n - 1)
+            for k in {int(math.floor(h)), int(math.ceil(h))}:
+                pending[(row.cid, k)] = [row.lo, row.hi, 0, row.d]
+    range_schema = T.StructType(
+        [
+            T.StructField("rid", T.IntegerType(), False),
+            T.StructField("cid", T.IntegerType(), False),
+            T.StructField("lo", T.DoubleType(), False),
+            T.StructField("hi", T.DoubleType(), False),
+        ]
+    )
+    passes = 0
+    while pending:
+        passes += 1
+        for key, (lo, hi, _, _) in list(pending.items()):
+            if lo == hi:
+                found[key] = lo
+                del pending[key]
+        if not pending:
+            break
+        if passes > _MAX_PASSES:
+            raise RuntimeError("exact quantile search did not converge; use approx_quantiles")
+        # Searches on the same column and range share one scan.
+        ranges: dict[tuple[int, float, float], list[tuple[int, int]]] = defaultdict(list)
+        for key, (lo, hi, _, _) in pending.items():
+            ranges[(key[0], lo, hi)].append(key)
+        small, large = [], []
+        budget = collect_limit
+        for rid, (rng, keys) in enumerate(ranges.items()):
+            distinct = pending[keys[0]][3]
+            if distinct <= budget:
+                budget -= distinct
+                small.append((rid, rng, keys))
+            else:
+                large.append((rid, rng, keys))
+        table = spark.createDataFrame(
+            [(rid, cid, lo, hi) for rid, (cid, lo, hi), _ in small + large], range_schema
+        )
+        # The range table holds at most a few rows per column and wanted rank: a safe broadcast.
+        in_range = counted.join(F.broadcast(table), "cid").where(
+            (F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi"))
+        )
+        small_ids = [rid for rid, _, _ in small]
+        if small:
+            # Ranges small enough to fetch whole: at most collect_limit distinct values in total.
+            by_range: dict[int, list[tuple[float, int]]] = defaultdict(list)
+            for r in in_range.where(F.col("rid").isin(*small_ids)).select("rid", "value", "c").collect():
+                by_range[r.rid].append((r.value, r.c))
+            for rid, _, keys in small:
+                ordered = sorted(by_range[rid])
+                for key in keys:
+                    target = key[1] - pending[key][2]
+                    seen = 0
+                    for v, c in ordered:
+                        seen += c
+                        if seen > target:
+                            found[key] = v
+                            break
+                    del pending[key]
+        if large:
+            large_ids = [rid for rid, _, _ in large]
+            rows = (
+                in_range.where(F.col("rid").isin(*large_ids))
+                .withColumn("b", _bucket_of(F.col("lo"), F.col("hi"), buckets))
+                .groupBy("rid", "b")
+                .agg(
+                    F.sum("c").alias("c"),
+                    F.count(F.lit(1)).alias("d"),
+                    F.min("value").alias("bmin"),
+                    F.max("value").alias("bmax"),
+                )
+                .collect()
+            )
+            by_bucket: dict[int, list] = defaultdict(list)
+            for r in rows:
+                by_bucket[r.rid].append((r.b, r.c, r.d, r.bmin, r.bmax))
+            for rid, _, keys in large:
+                ordered = sorted(by_bucket[rid])
+                for key in keys:
+                    state = pending[key]
+                    target = key[1] - state[2]
+                    below = 0
+                    for _, c, d, bmin, bmax in ordered:
+                        if below + c > target:
+                            pending[key] = [bmin, bmax, state[2] + below, d]
+                            break
+                        below += c
+    return found
+
+
+def _quantiles_from_counts(ordered: list[tuple[float, int]], probs: list[float]) -> list[float | None]:
+    """Interpolated quantiles from sorted ``(value, count)`` pairs of one column."""
+    n = sum(c for _, c in ordered)
+    if n == 0:
+        return [None] * len(probs)
+
+    def at(rank: int) -> float:
+        seen = 0
+        for v, c in ordered:
+            seen += c
+            if seen > rank:
+                return v
+        return ordered[-1][0]
+
+    out = []
+    for p in probs:
+        h = p * (n - 1)
+        lo_v, hi_v = at(int(math.floor(h))), at(int(math.ceil(h)))
+        frac = h - math.floor(h)
+        out.append(lo_v if frac == 0 or lo_v == hi_v else lo_v + (hi_v - lo_v) * frac)
+    return out
+
+
 def exact_medians(df: DataFrame, columns: list[str]) -> dict[str, float | None]:
     """Exact median of each column (mean of the two middle values for an even count)."""
     return {c: q[0] for c, q in exact_quantiles(df, columns, [0.5]).items()}
@@ -238,28 +287,42 @@ def approx_quantiles(
 def exact_modes(df: DataFrame, columns: list[str]) -> dict[str, Any]:
     """Most frequent non-NULL value per column, ties to the smallest value; ``None`` if no values.
 
-    Columns are grouped by data type and each group is counted in one job. Text compares by code
-    points, dates chronologically and booleans with false first.
+    All columns are counted in one job. Values are grouped by their text form, which keeps the
+    order of text (code points), dates and timestamps (ISO form) and booleans (false first); the
+    winner is cast back to the column's type. Only one row per column reaches the driver.
     """
     out: dict[str, Any] = {c: None for c in columns}
     fields = {f.name: f.dataType for f in df.schema.fields}
-    by_type: dict[str, list[tuple[int, str]]] = defaultdict(list)
-    for i, c in enumerate(columns):
-        if c in fields:
-            by_type[fields[c].simpleString()].append((i, c))
-    for group in by_type.values():
-        entries = [F.struct(F.lit(i).alias("cid"), col(c).alias("value")) for i, c in group]
-        counts = (
-            df.select(F.explode(F.array(*entries)).alias("kv"))
-            .select("kv.cid", "kv.value")
-            .where(F.col("value").isNotNull())
-            .groupBy("cid", "value")
-            .agg(F.count(F.lit(1)).alias("c"))
-        )
-        best = counts.groupBy("cid").agg(
-            F.min(F.struct((-F.col("c")).alias("neg"), F.col("value").alias("value"))).alias("m")
-        )
-        names = dict(group)
-        for r in best.collect():
-            out[names[r.cid]] = r.m["value"]
+    present = [(i, c) for i, c in enumerate(columns) if c in fields]
+    if not present:
+        return out
+    entries = [F.struct(F.lit(i).alias("cid"), col(c).cast("string").alias("value")) for i, c in present]
+    counts = (
+        df.select(F.explode(F.array(*entries)).alias("kv"))
+        .select("kv.cid", "kv.value")
+        .where(F.col("value").isNotNull())
+        .groupBy("cid", "value")
+        .agg(F.count(F.lit(1)).alias("c"))
+    )
+    best = counts.groupBy("cid").agg(
+        F.min(F.struct((-F.col("c")).alias("neg"), F.col("value").alias("value"))).alias("m")
+    )
+    names = dict(present)
+    for r in best.collect():
+        c = names[r.cid]
+        text = r.m["value"]
+        out[c] = _from_text(text, fields[c])
     return out
+
+
+def _from_text(text: str, data_type: T.DataType) -> Any:
+    """A value from its Spark text form, as a Python value of the column's type."""
+    if isinstance(data_type, T.StringType):
+        return text
+    if isinstance(data_type, T.BooleanType):
+        return text == "true"
+    if isinstance(data_type, T.DateType):
+        return datetime.date.fromisoformat(text)
+    if isinstance(data_type, T.TimestampType | T.TimestampNTZType):
+        return datetime.datetime.fromisoformat(text)
+    return text

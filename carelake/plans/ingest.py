@@ -50,9 +50,10 @@ AUDIT_SCHEMA = T.StructType(
 )
 
 
-def _counted(df: DataFrame) -> tuple[DataFrame, Observation]:
+def _counted(df: DataFrame, name: str = "rows") -> tuple[DataFrame, Observation]:
+    """``df`` with an observed row count, read after the job that consumes it has run."""
     obs = Observation()
-    return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
+    return df.observe(obs, F.count(F.lit(1)).alias(name)), obs
 
 
 def merge_into_stored(batch: DataFrame, path: str) -> int:
