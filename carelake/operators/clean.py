@@ -21,6 +21,7 @@ from carelake.functions.expressions import numeric_columns, other_columns
 from carelake.functions.stats import exact_medians
 from carelake.operators.impute import fill_values, mode_fill_values
 from carelake.operators.outliers import Fences, cap_outliers, iqr_fences
+from carelake.session import shared_dir
 
 
 @dataclass
@@ -49,6 +50,7 @@ def clean_table_with_stats(
     filled = fill_values(fill_values(df, medians, as_double=tuple(nums)), modes)
     deduped = filled.distinct()
     if cut_lineage:
+        shared_dir(df.sparkSession)
         deduped = deduped.checkpoint(eager=True)
     fences = iqr_fences(deduped, nums)
     return CleanResult(cap_outliers(deduped, fences), medians, modes, fences)
