@@ -48,15 +48,16 @@ DEFAULT_COLLECT_LIMIT = 50_000
 _MAX_PASSES = 256
 
 
-def long_doubles(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Numeric columns in long form ``(cid, value)``: column position and its non-NULL double value.
+def long_doubles(df: DataFrame, columns: list[str], offset: int = 0) -> DataFrame:
+    """Numeric columns in long form ``(cid, value)``: ``offset`` + column position, and the value.
 
-    NaN counts as missing. Names never pass through the SQL parser, so any header is safe.
+    Only non-NULL values are kept; NaN counts as missing. Names never pass through the SQL
+    parser, so any header is safe.
     """
     fields = {f.name: f.dataType for f in df.schema.fields}
     entries = [
         F.struct(
-            F.lit(i).alias("cid"),
+            F.lit(offset + i).alias("cid"),
             nan_to_null(col(c).cast("double"), T.DoubleType()).alias("value"),
         )
         for i, c in enumerate(columns)
@@ -89,13 +90,51 @@ def exact_quantiles(
     Returns ``{column: [q(p) for p in probs]}``; a column without values gives ``None``s.
     NULL and NaN are skipped; repeated values count once per row.
     """
-    result: dict[str, list[float | None]] = {c: [None] * len(probs) for c in columns}
+    by_id = quantiles_of_values(long_doubles(df, columns), len(columns), probs, buckets, collect_limit)
+    return {c: by_id[i] for i, c in enumerate(columns)}
+
+
+def multi_table_quantiles(
+    tables: dict[str, tuple[DataFrame, list[str]]],
+    probs: list[float],
+    buckets: int = DEFAULT_BUCKETS,
+    collect_limit: int = DEFAULT_COLLECT_LIMIT,
+) -> dict[str, dict[str, list[float | None]]]:
+    """Exact quantiles of columns of several tables, computed together in the same few jobs."""
+    parts, ids, offset = [], [], 0
+    for name, (df, columns) in tables.items():
+        if columns:
+            parts.append(long_doubles(df, columns, offset))
+        ids += [(name, c) for c in columns]
+        offset += len(columns)
+    out: dict[str, dict[str, list[float | None]]] = {name: {} for name in tables}
+    if not parts:
+        return out
+    values = parts[0]
+    for p in parts[1:]:
+        values = values.unionByName(p)
+    by_id = quantiles_of_values(values, offset, probs, buckets, collect_limit)
+    for i, (name, c) in enumerate(ids):
+        out[name][c] = by_id[i]
+    return out
+
+
+def quantiles_of_values(
+    values: DataFrame,
+    n_columns: int,
+    probs: list[float],
+    buckets: int = DEFAULT_BUCKETS,
+    collect_limit: int = DEFAULT_COLLECT_LIMIT,
+) -> dict[int, list[float | None]]:
+    """Exact quantiles per ``cid`` of a long ``(cid, value)`` table of non-NULL doubles."""
+    columns = list(range(n_columns))
+    result: dict = {c: [None] * len(probs) for c in columns}
     if not columns or not probs:
         return result
-    spark = df.sparkSession
+    spark = values.sparkSession
     # Rows per distinct value, cached: every later pass reads these counts, not the rows.
     counted = (
-        long_doubles(df, columns)
+        values
         .groupBy("cid", "value")
         .agg(F.count(F.lit(1)).alias("c"))
         .persist(StorageLevel.MEMORY_AND_DISK)

@@ -80,11 +80,9 @@ def drop_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quartiles and fences of every numeric column of the measure tables."""
-    frames = []
-    for t in MEASURE_TABLES:
-        df = read_table(spark, data_dir, t)
-        frames.append(out.fences_frame(spark, t, out.iqr_fences(df)))
-    return _union(frames)
+    tables = {t: read_table(spark, data_dir, t) for t in MEASURE_TABLES}
+    fences = out.iqr_fences_of_tables(tables)
+    return _union([out.fences_frame(spark, t, fences[t]) for t in MEASURE_TABLES])
 
 
 def iqr_fences_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,11 +96,9 @@ def iqr_fences_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outlier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values the interquartile capping would move, per numeric column."""
-    frames = []
-    for t in MEASURE_TABLES:
-        df = read_table(spark, data_dir, t)
-        frames.append(out.outlier_counts(df, out.iqr_fences(df), t))
-    return _union(frames)
+    tables = {t: read_table(spark, data_dir, t) for t in MEASURE_TABLES}
+    fences = out.iqr_fences_of_tables(tables)
+    return _union([out.outlier_counts(tables[t], fences[t], t) for t in MEASURE_TABLES])
 
 
 def iqr_cap(spark: SparkSession, data_dir: str) -> DataFrame:

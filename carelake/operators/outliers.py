@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carelake.functions.expressions import col, nan_to_null, numeric_columns
-from carelake.functions.stats import approx_quantiles, exact_quantiles
+from carelake.functions.stats import approx_quantiles, exact_quantiles, multi_table_quantiles
 
 IQR_FACTOR = 1.5
 
@@ -45,6 +45,14 @@ def iqr_fences(
     return {c: _fences(q[0], q[1], factor) for c, q in qs.items()}
 
 
+def iqr_fences_of_tables(
+    tables: dict[str, DataFrame], factor: float = IQR_FACTOR
+) -> dict[str, dict[str, Fences]]:
+    """Exact fences of every numeric column of several tables, computed in one set of jobs."""
+    qs = multi_table_quantiles({n: (df, numeric_columns(df)) for n, df in tables.items()}, [0.25, 0.75])
+    return {n: {c: _fences(q[0], q[1], factor) for c, q in cols.items()} for n, cols in qs.items()}
+
+
 def iqr_fences_approx(
     df: DataFrame,
     columns: list[str] | None = None,
