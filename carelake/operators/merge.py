@@ -41,10 +41,18 @@ def new_rows(batch: DataFrame, history: DataFrame) -> DataFrame:
     if not history.columns:
         return batch
     h, b = align(history, batch)
-    h = h.distinct()
-    hh = h.select(*[col(c).alias(f"_h{i}") for i, c in enumerate(h.columns)])
-    cond = [col(c).eqNullSafe(F.col(f"_h{i}")) for i, c in enumerate(b.columns)]
-    return b.join(hh, cond, "left_anti")
+    return anti_join_rows(b, h, list(h.columns))
+
+
+def anti_join_rows(left: DataFrame, right: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows of ``left`` whose ``columns`` equal those of no ``right`` row (NULL equals NULL).
+
+    ``left`` may carry extra columns, which are kept and not compared. ``right`` is reduced to its
+    distinct rows first, so repeated stored rows do not inflate the join.
+    """
+    keys = right.select(*[col(c).alias(f"_h{i}") for i, c in enumerate(columns)]).distinct()
+    cond = [col(c).eqNullSafe(F.col(f"_h{i}")) for i, c in enumerate(columns)]
+    return left.join(keys, cond, "left_anti")
 
 
 def union_by_name(history: DataFrame, batch: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ For each listed CSV file, in order of arrival (``modified_at``, then ``file_id``
 
 1. parse it (header, quotes, byte-order mark) and type its columns by the rules of
    :func:`carelake.sources.landing.infer_types`, keeping the certification number as text;
-2. clean it with its own statistics (:func:`carelake.operators.clean.clean_table`);
+2. clean it with its own statistics, by the rules of :func:`carelake.operators.clean.clean_table`
+   (all files are cleaned together, each with its own medians, modes and quartiles);
 3. merge it into its dataset's stored table as a distinct union, aligning columns by name and
    widening types (:func:`merge_into_stored`).
 
@@ -22,8 +23,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carelake.operators.clean import clean_table
-from carelake.operators.merge import align, new_rows
+from carelake.functions.expressions import col
+from carelake.functions.stats import quantiles_of_values
+from carelake.operators.impute import UNKNOWN as L_UNKNOWN
+from carelake.operators.merge import align, anti_join_rows, new_rows
+from carelake.operators.outliers import IQR_FACTOR
+from carelake.session import shared_dir
 from carelake.sources import landing as L
 from carelake.sources.parquet import append_stored, read_stored, replace_stored
 
@@ -102,15 +107,195 @@ def _file_metadata(records: DataFrame, listed: DataFrame, prefix: str) -> list[_
     return [_FileMeta(r.file_id, r.dataset, list(r.header or []), int(r.rows_read or 0)) for r in rows]
 
 
-def typed_file(records: DataFrame, file_id: int, names: list[str], types: list[str]) -> DataFrame:
-    """One file's data records as a table with its (renamed) header and inferred column types."""
-    data = records.where((F.col("file_id") == F.lit(file_id)) & (F.col("record_no") > F.lit(0)))
-    return data.select(
-        *[
-            L.typed_value(F.try_element_at("fields", F.lit(i + 1)), t).alias(n)
-            for i, (n, t) in enumerate(zip(names, types))
-        ]
+NUM, TXT, BOOL = "num", "txt", "bool"
+"""How a parsed column is held while cleaning: as a double, as text, or as a boolean's text."""
+
+_VALUE = T.StructType([T.StructField("num", T.DoubleType(), True), T.StructField("txt", T.StringType(), True)])
+
+
+def _kind(inferred_type: str) -> str:
+    if inferred_type in ("bigint", "double"):
+        return NUM
+    return BOOL if inferred_type == "boolean" else TXT
+
+
+@dataclass(frozen=True)
+class _FilePlan:
+    meta: _FileMeta
+    order: int
+    names: list[str]
+    kinds: list[str]
+    base: int
+
+
+def _typed(kind: F.Column, field: F.Column) -> F.Column:
+    """One parsed field as ``(num, txt)``: a double for numeric columns, text otherwise."""
+    present = F.when(~L.is_missing(field), field)
+    num = F.when(kind == F.lit(NUM), present.try_cast("double"))
+    txt = F.when(kind == F.lit(TXT), present).when(
+        kind == F.lit(BOOL),
+        F.when(field == F.lit("True"), F.lit("true")).when(field == F.lit("False"), F.lit("false")),
     )
+    return F.struct(num.alias("num"), txt.alias("txt"))
+
+
+def _long(rows: DataFrame, part: str) -> DataFrame:
+    """``(cid, value)`` of every present ``num`` or ``txt`` value; ``cid`` = file base + position."""
+    exploded = rows.select("base", F.posexplode("vals").alias("pos", "v"))
+    return exploded.select(
+        (F.col("base") + F.col("pos")).alias("cid"), F.col(f"v.{part}").alias("value")
+    ).where(F.col("value").isNotNull())
+
+
+def _text_modes(values: DataFrame) -> dict[int, str]:
+    """Most frequent text per column id, ties to the smallest by code points (one job)."""
+    counts = values.groupBy("cid", "value").agg(F.count(F.lit(1)).alias("c"))
+    best = counts.groupBy("cid").agg(
+        F.min(F.struct((-F.col("c")).alias("neg"), F.col("value").alias("value"))).alias("m")
+    )
+    return {r.cid: r.m["value"] for r in best.collect()}
+
+
+def _per_file(spark: SparkSession, plans: list[_FilePlan], values: dict[str, list], schema: str) -> DataFrame:
+    """A small table ``(file_id, ...)`` with one array per file, indexed by column position."""
+    rows = [(p.meta.file_id, *[[v[p.base + i] for i in range(len(p.names))] for v in values.values()]) for p in plans]
+    return spark.createDataFrame(rows, schema)
+
+
+def clean_files(spark: SparkSession, records: DataFrame, plans: list[_FilePlan]) -> DataFrame:
+    """Every file cleaned with its own statistics, all files at once.
+
+    Rows are held as ``(file_id, _order, base, vals)`` where ``vals`` is an array of
+    ``(num, txt)``. Medians, modes and quartiles are computed per (file, column) for all files in
+    shared jobs; the small per-file tables of fill values and fences are broadcast (one row per
+    file). De-duplication is per file, and its result is checkpointed.
+    """
+    total = sum(len(p.names) for p in plans)
+    layout = spark.createDataFrame(
+        [(p.meta.file_id, p.order, p.kinds, p.base) for p in plans],
+        "file_id long, _order int, kinds array<string>, base int",
+    )
+    data = records.where(F.col("record_no") > F.lit(0)).join(F.broadcast(layout), "file_id")
+    rows = data.select(
+        "file_id",
+        "_order",
+        "base",
+        F.transform("kinds", lambda k, i: _typed(k, F.try_element_at("fields", i + F.lit(1)))).alias("vals"),
+    )
+
+    medians = quantiles_of_values(_long(rows, "num"), total, [0.5])
+    modes = _text_modes(_long(rows, "txt"))
+    fill_num: list = [None] * total
+    fill_txt: list = [None] * total
+    for p in plans:
+        for i, kind in enumerate(p.kinds):
+            gid = p.base + i
+            if kind == NUM:
+                fill_num[gid] = medians[gid][0]
+            else:
+                fill_txt[gid] = modes.get(gid, L_UNKNOWN if kind == TXT else None)
+    fills = _per_file(
+        spark, plans, {"n": fill_num, "t": fill_txt}, "file_id long, fn array<double>, ft array<string>"
+    )
+    filled = rows.join(F.broadcast(fills), "file_id").select(
+        "file_id",
+        "_order",
+        "base",
+        F.transform(
+            "vals",
+            lambda v, i: F.struct(
+                F.coalesce(v["num"], F.try_element_at("fn", i + F.lit(1))).alias("num"),
+                F.coalesce(v["txt"], F.try_element_at("ft", i + F.lit(1))).alias("txt"),
+            ),
+        ).alias("vals"),
+    )
+    shared_dir(spark)
+    deduped = filled.distinct().checkpoint(eager=True)
+
+    quartiles = quantiles_of_values(_long(deduped, "num"), total, [0.25, 0.75])
+    lo: list = [None] * total
+    hi: list = [None] * total
+    for gid, (q1, q3) in quartiles.items():
+        if q1 is not None:
+            lo[gid] = q1 - IQR_FACTOR * (q3 - q1)
+            hi[gid] = q3 + IQR_FACTOR * (q3 - q1)
+    bounds = _per_file(spark, plans, {"lo": lo, "hi": hi}, "file_id long, lo array<double>, hi array<double>")
+
+    def cap(v: F.Column, i: F.Column) -> F.Column:
+        low = F.try_element_at("lo", i + F.lit(1))
+        high = F.try_element_at("hi", i + F.lit(1))
+        num = F.when(v["num"] < low, low).when(v["num"] > high, high).otherwise(v["num"])
+        return F.struct(num.alias("num"), v["txt"].alias("txt"))
+
+    return deduped.join(F.broadcast(bounds), "file_id").select(
+        "file_id", "_order", F.transform("vals", cap).alias("vals")
+    )
+
+
+def _dataset_rows(spark: SparkSession, cleaned: DataFrame, plans: list[_FilePlan]) -> DataFrame:
+    """The cleaned rows of one dataset's files as one table, columns aligned by name.
+
+    Columns appear in the order files introduce them. A column numeric in every file is double,
+    boolean in every file is boolean, and text otherwise (numbers and booleans then in text form).
+    A file without a column gives NULL there. One projection serves all files.
+    """
+    order: list[str] = []
+    kinds: dict[str, set] = {}
+    for p in plans:
+        for n, k in zip(p.names, p.kinds):
+            if n not in kinds:
+                order.append(n)
+                kinds[n] = set()
+            kinds[n].add(k)
+    positions = spark.createDataFrame(
+        [(p.meta.file_id, {n: i + 1 for i, n in enumerate(p.names)}) for p in plans],
+        "file_id long, pos map<string,int>",
+    )
+    mine = cleaned.where(F.col("file_id").isin(*[p.meta.file_id for p in plans])).join(
+        F.broadcast(positions), "file_id"
+    )
+    out = []
+    for n in order:
+        v = F.try_element_at("vals", F.try_element_at("pos", F.lit(n)))
+        if kinds[n] == {NUM}:
+            out.append(v["num"].alias(n))
+        elif kinds[n] == {BOOL}:
+            out.append(F.when(v["txt"] == F.lit("true"), F.lit(True)).when(v["txt"] == F.lit("false"), F.lit(False)).alias(n))
+        else:
+            out.append(F.coalesce(v["txt"], v["num"].cast("string")).alias(n))
+    return mine.select("_order", *out)
+
+
+def _merge_dataset(spark: SparkSession, rows: DataFrame, path: str) -> dict[int, int]:
+    """Merge a dataset's cleaned rows into its stored table; rows added per file order.
+
+    A row is credited to the first file (in arrival order) that holds it, unless it is stored
+    already. New rows are appended, or, when a stored type widens, written with all stored rows
+    as a new version.
+    """
+    data_cols = [c for c in rows.columns if c != "_order"]
+    grouped = rows.groupBy(*[col(c) for c in data_cols]).agg(F.min("_order").alias("_order"))
+    history = read_stored(spark, path)
+    widened = False
+    h = None
+    if history.columns:
+        h, grouped = align(history, grouped)
+        h = h.drop("_order")
+        stored = {f.name: f.dataType for f in history.schema.fields}
+        widened = any(stored[f.name] != f.dataType for f in h.schema.fields if f.name in stored)
+        grouped = anti_join_rows(grouped, h, list(h.columns))
+    shared_dir(spark)
+    fresh = grouped.checkpoint(eager=True)
+    added = {r["_order"]: r["n"] for r in fresh.groupBy("_order").agg(F.count(F.lit(1)).alias("n")).collect()}
+    out_cols = [c for c in fresh.columns if c != "_order"]
+    new = fresh.select(*[col(c) for c in out_cols])
+    if h is None:
+        replace_stored(new, path)
+    elif widened:
+        replace_stored(h.select(*[col(c) for c in out_cols]).unionByName(new), path)
+    elif added:
+        append_stored(new, path)
+    return added
 
 
 def ingest_files(
@@ -122,29 +307,45 @@ def ingest_files(
 ) -> list[FileAudit]:
     """Ingest every listed CSV file of a landing zone into stored tables below ``target``.
 
-    The dataset ``datasets/x_parquet`` is stored at ``<target>/datasets/x_parquet``. Returns one
-    audit entry per file in processing order.
+    The dataset ``datasets/x_parquet`` is stored at ``<target>/datasets/x_parquet``. Every file is
+    cleaned with its own statistics; all files are cleaned together in a fixed number of jobs,
+    and each dataset is merged once. The result equals merging the files one at a time in arrival
+    order: merging is a distinct union, and a row counts as added by the first file holding it.
+    Returns one audit entry per file in arrival order.
     """
     listed = files.where(L.is_listed(F.col("file_name"), F.col("size_bytes")))
     records = L.csv_records(listed)
     metas = _file_metadata(records, listed, prefix)
+    if not metas:
+        return []
     inferred: dict[tuple[int, int], str] = {}
     for r in L.infer_types(L.csv_fields(listed), string_columns).collect():
         inferred[(r.file_id, r.column_index)] = r.inferred_type
-    audits = []
-    for meta in metas:
+    plans, base = [], 0
+    for order, meta in enumerate(metas):
         names = L.deduplicated_names(meta.header)
         types = [
             "string" if meta.header[i] in string_columns else inferred.get((meta.file_id, i + 1), "double")
             for i in range(len(names))
         ]
-        table = typed_file(records, meta.file_id, names, types)
-        keep_text = tuple(n for n, h in zip(names, meta.header) if h in string_columns)
-        cleaned = clean_table(table, exclude=keep_text)
-        rows_cleaned = cleaned.count()
-        added = merge_into_stored(cleaned, f"{target.rstrip('/')}/{meta.dataset}")
-        audits.append(FileAudit(meta.file_id, meta.dataset, meta.rows_read, rows_cleaned, added))
-    return audits
+        plans.append(_FilePlan(meta, order, names, [_kind(t) for t in types], base))
+        base += len(names)
+
+    cleaned = clean_files(spark, records, plans)
+    cleaned_counts = {
+        r["file_id"]: r["n"] for r in cleaned.groupBy("file_id").agg(F.count(F.lit(1)).alias("n")).collect()
+    }
+    added: dict[int, int] = {}
+    datasets: dict[str, list[_FilePlan]] = {}
+    for p in plans:
+        datasets.setdefault(p.meta.dataset, []).append(p)
+    for ds, ds_plans in datasets.items():
+        rows = _dataset_rows(spark, cleaned, ds_plans)
+        added.update(_merge_dataset(spark, rows, f"{target.rstrip('/')}/{ds}"))
+    return [
+        FileAudit(p.meta.file_id, p.meta.dataset, p.meta.rows_read, cleaned_counts.get(p.meta.file_id, 0), added.get(p.order, 0))
+        for p in plans
+    ]
 
 
 def audit_frame(spark: SparkSession, audits: list[FileAudit]) -> DataFrame:

@@ -150,3 +150,36 @@ def test_merge_widens_types_and_is_idempotent(spark, tmp_path):
     assert dict(df.dtypes)["r"] == "double"
     assert ing.merge_into_stored(spark.createDataFrame([(3, 4.5)], "k long, r double"), path) == 0
     assert sorted(map(tuple, df.collect())) == [(1, 2.0), (3, 4.5)]
+
+
+def _sequential_ingest(spark, files, target):
+    """File-at-a-time ingest built from the generic operators, as a brute-force comparison."""
+    from carelake.operators.clean import clean_table
+
+    listed = files.where(L.is_listed(F.col("file_name"), F.col("size_bytes")))
+    records = L.csv_records(listed)
+    types = {(r.file_id, r.column_index): r.inferred_type for r in L.infer_types(L.csv_fields(listed)).collect()}
+    metas = listed.select("file_id", "file_name", "modified_at").orderBy("modified_at", "file_id").collect()
+    headers = {r.file_id: r.header for r in L.csv_headers(records).collect()}
+    for m in metas:
+        header = headers[m.file_id]
+        names = L.deduplicated_names(header)
+        kinds = ["string" if h == L.CCN_HEADER else types.get((m.file_id, i + 1), "double") for i, h in enumerate(header)]
+        table = records.where((F.col("file_id") == m.file_id) & (F.col("record_no") > 0)).select(
+            *[L.typed_value(F.try_element_at("fields", F.lit(i + 1)), t).alias(n) for i, (n, t) in enumerate(zip(names, kinds))]
+        )
+        dataset = "datasets/" + m.file_name.lower().replace(".csv", "_parquet")
+        ing.merge_into_stored(clean_table(table), f"{target}/{dataset}")
+
+
+def test_set_wise_ingest_equals_file_at_a_time(spark, odd):
+    files = spark.read.parquet(os.path.join(odd, "landing_files.parquet"))
+    fast = work_path(spark, "t_fast")
+    audits = ing.ingest_files(spark, files, fast)
+    slow = work_path(spark, "t_slow")
+    _sequential_ingest(spark, files, slow)
+    for ds in ing.stored_datasets(audits):
+        a_cols, a_rows = _stored(spark, fast, ds)
+        b_cols, b_rows = _stored(spark, slow, ds)
+        assert a_cols == b_cols, ds
+        assert a_rows == b_rows, ds
