@@ -94,15 +94,24 @@ class _FileMeta:
     rows_read: int
 
 
-def _file_metadata(records: DataFrame, listed: DataFrame, prefix: str) -> list[_FileMeta]:
-    """Per listed file, in arrival order: dataset, header and number of data records (one job)."""
-    per_file = records.groupBy("file_id").agg(
-        F.count_if(F.col("record_no") > F.lit(0)).alias("rows_read"),
-        F.first(F.when(F.col("record_no") == F.lit(0), F.col("fields")), ignorenulls=True).alias("header"),
+def _file_metadata(listed: DataFrame, prefix: str) -> list[_FileMeta]:
+    """Per listed file, in arrival order: dataset, header and number of data records.
+
+    Computed from each file's own row (no shuffle); one small row per file reaches the driver.
+    """
+    per_file = listed.select(
+        "file_id",
+        "modified_at",
+        L.dataset_name(F.col("file_name"), prefix).alias("dataset"),
+        L.records_of(F.col("content")).alias("records"),
+    )
+    meta = per_file.select(
+        "file_id",
+        "modified_at",
+        "dataset",
+        F.when(F.size("records") > F.lit(0), L.split_fields(F.element_at("records", 1))).alias("header"),
+        F.greatest(F.size("records") - F.lit(1), F.lit(0)).alias("rows_read"),
     )
-    meta = listed.select(
-        "file_id", "modified_at", L.dataset_name(F.col("file_name"), prefix).alias("dataset")
-    ).join(per_file, "file_id", "left")
     rows = meta.orderBy("modified_at", "file_id").collect()
     return [_FileMeta(r.file_id, r.dataset, list(r.header or []), int(r.rows_read or 0)) for r in rows]
 
@@ -315,7 +324,7 @@ def ingest_files(
     """
     listed = files.where(L.is_listed(F.col("file_name"), F.col("size_bytes")))
     records = L.csv_records(listed)
-    metas = _file_metadata(records, listed, prefix)
+    metas = _file_metadata(listed, prefix)
     if not metas:
         return []
     inferred: dict[tuple[int, int], str] = {}

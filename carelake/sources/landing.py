@@ -107,16 +107,25 @@ def split_fields(record: F.Column) -> F.Column:
     return F.transform(F.regexp_extract_all(record, F.lit(_FIELD), 0), _unquote)
 
 
-def csv_records(files: DataFrame) -> DataFrame:
-    """``(file_id, record_no, fields)``: record 0 is the header, data records count from 1.
+def file_records(files: DataFrame) -> DataFrame:
+    """``(file_id, records)``: each listed file's records as an array of text, header first.
 
     A leading byte-order mark is dropped; records end at LF or CRLF outside quotes; blank lines
-    are skipped.
+    are skipped. One row per file, so later steps need no join to find a file's header.
     """
     listed = files.where(is_listed(F.col("file_name"), F.col("size_bytes")))
-    text = F.regexp_replace(F.col("content"), "^\\x{FEFF}", "")
-    records = F.regexp_extract_all(text, F.lit(_RECORD), 0)
-    return listed.select("file_id", F.posexplode(records).alias("record_no", "record")).select(
+    return listed.select("file_id", records_of(F.col("content")).alias("records"))
+
+
+def records_of(content: F.Column) -> F.Column:
+    """The records of one file's text as an array, without a leading byte-order mark."""
+    text = F.regexp_replace(content, "^\\x{FEFF}", "")
+    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
+
+
+def csv_records(files: DataFrame) -> DataFrame:
+    """``(file_id, record_no, fields)``: record 0 is the header, data records count from 1."""
+    return file_records(files).select("file_id", F.posexplode("records").alias("record_no", "record")).select(
         "file_id", F.col("record_no").cast("long").alias("record_no"), split_fields(F.col("record")).alias("fields")
     )
 
@@ -130,18 +139,19 @@ def csv_fields(files: DataFrame) -> DataFrame:
     """One row per data field: ``file_id, record_no, column_index, column_name, value``.
 
     ``column_name`` is the header text at that position (repeats allowed); values stay text and
-    null tokens are not yet replaced. Header-only files give no rows.
+    null tokens are not yet replaced. Header-only files give no rows. Each file's header is taken
+    from the same row as its records, so parsing is one narrow pass with no shuffle.
     """
-    records = csv_records(files)
-    headers = csv_headers(records)
-    data = records.where(F.col("record_no") > F.lit(0))
-    # The header of each file joins its records on file_id; headers are one short row per file.
-    joined = data.join(headers, "file_id")
-    return joined.select(
+    per_file = file_records(files).where(F.size("records") > F.lit(0)).select(
         "file_id",
-        "record_no",
-        F.posexplode("fields").alias("pos", "value"),
-        "header",
+        split_fields(F.element_at("records", 1)).alias("header"),
+        F.slice("records", 2, F.greatest(F.size("records") - F.lit(1), F.lit(0))).alias("data"),
+    )
+    records = per_file.select("file_id", "header", F.posexplode("data").alias("pos", "record")).select(
+        "file_id", "header", (F.col("pos") + F.lit(1)).cast("long").alias("record_no"), split_fields(F.col("record")).alias("fields")
+    )
+    return records.select(
+        "file_id", "record_no", F.posexplode("fields").alias("pos", "value"), "header"
     ).select(
         "file_id",
         "record_no",
