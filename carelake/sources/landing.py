@@ -188,8 +188,8 @@ def infer_types(fields: DataFrame, string_columns: tuple[str, ...] = (CCN_HEADER
     v = F.col("value")
     present = ~is_missing(v)
     pv = F.when(present, v)
-    agg = fields.groupBy("file_id", "column_index").agg(
-        F.first("column_name").alias("column_name"),
+    # The name depends on (file, position) only; grouping on it keeps a hash aggregate.
+    agg = fields.groupBy("file_id", "column_index", "column_name").agg(
         F.count(pv).alias("_present"),
         F.count_if(~present).alias("missing"),
         F.bool_and(F.when(present, pv.rlike(INTEGER_PATTERN) & pv.try_cast("bigint").isNotNull())).alias("_int"),
