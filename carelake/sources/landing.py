@@ -85,15 +85,29 @@ def source_manifest(files: DataFrame) -> DataFrame:
     )
 
 
-def dataset_name(file_name: F.Column, prefix: str = DATASET_PREFIX) -> F.Column:
-    """Stored dataset of a file: the prefix, then the lower-cased name with each ``.csv`` as ``_parquet``."""
-    return F.concat(F.lit(prefix), F.replace(F.lower(file_name), F.lit(".csv"), F.lit("_parquet")))
+def dataset_name(
+    file_name: F.Column, prefix: str = DATASET_PREFIX, overrides: dict[str, str] | None = None
+) -> F.Column:
+    """Stored dataset of a file: the prefix, then the lower-cased name with each ``.csv`` as ``_parquet``.
+
+    ``overrides`` maps lower-cased file names to dataset names that replace the rule.
+    """
+    lowered = F.lower(file_name)
+    name = F.replace(lowered, F.lit(".csv"), F.lit("_parquet"))
+    if overrides:
+        pairs = [F.lit(x) for kv in sorted(overrides.items()) for x in kv]
+        name = F.coalesce(F.try_element_at(F.create_map(*pairs), lowered), name)
+    return F.concat(F.lit(prefix), name)
 
 
-def dataset_names(files: DataFrame, prefix: str = DATASET_PREFIX) -> DataFrame:
+def dataset_names(
+    files: DataFrame, prefix: str = DATASET_PREFIX, overrides: dict[str, str] | None = None
+) -> DataFrame:
     """``(file_id, file_name, dataset)`` for every listed CSV file."""
     listed = files.where(is_listed(F.col("file_name"), F.col("size_bytes")))
-    return listed.select("file_id", "file_name", dataset_name(F.col("file_name"), prefix).alias("dataset"))
+    return listed.select(
+        "file_id", "file_name", dataset_name(F.col("file_name"), prefix, overrides).alias("dataset")
+    )
 
 
 def _unquote(f: F.Column) -> F.Column:

@@ -183,3 +183,46 @@ def test_set_wise_ingest_equals_file_at_a_time(spark, odd):
         b_cols, b_rows = _stored(spark, slow, ds)
         assert a_cols == b_cols, ds
         assert a_rows == b_rows, ds
+
+
+def test_folder_of_csv_files_is_ingested_registered_and_queried(spark, tmp_path):
+    from carelake.sources.catalog import register_stored, run_sql
+
+    # Made-up facility exports in two drop folders; the note and the empty file must be skipped.
+    drop1 = tmp_path / "landing" / "drop_1"
+    drop2 = tmp_path / "landing" / "drop_2"
+    drop1.mkdir(parents=True)
+    drop2.mkdir(parents=True)
+    (drop1 / "NH_ProviderInfo.CSV").write_bytes(
+        "﻿CMS Certification Number (CCN),Provider Name,State,Number of Certified Beds,Average Number of Residents per Day\r\n"
+        '015009,"Oak, Hall",CA,100,90.5\r\n14E247,"The ""Pines""",NY,0,N/A\r\n'.encode("utf-8")
+    )
+    (drop2 / "nh_providerinfo.csv").write_bytes(
+        b"CMS Certification Number (CCN),Provider Name,State,Number of Certified Beds,Average Number of Residents per Day,Overall Rating\n"
+        b"015009,\"Oak, Hall\",CA,100,90.5,4\n"
+    )
+    (drop2 / "notes.txt").write_bytes(b"not data\n")
+    (drop2 / "empty.csv").write_bytes(b"")
+    os.utime(drop1 / "NH_ProviderInfo.CSV", (1_700_000_000, 1_700_000_000))
+    os.utime(drop2 / "nh_providerinfo.csv", (1_700_100_000, 1_700_100_000))
+
+    files = L.read_landing_folder(spark, str(tmp_path / "landing"))
+    assert sorted(r.file_name for r in L.source_manifest(files).collect()) == ["NH_ProviderInfo.CSV", "nh_providerinfo.csv"]
+    target = str(tmp_path / "silver")
+    audits = ing.ingest_files(spark, files, target)
+    assert {a.dataset for a in audits} == {"datasets/nh_providerinfo_parquet"}
+    stored = read_stored(spark, f"{target}/datasets/nh_providerinfo_parquet")
+    assert stored.columns[-1] == "Overall Rating"
+    assert sorted(r[0] for r in stored.select("CMS Certification Number (CCN)").collect()) == ["015009", "015009", "14E247"]
+    register_stored(spark, "nh_providerinfo_parquet", f"{target}/datasets/nh_providerinfo_parquet")
+    out = run_sql(spark, 'SELECT "provider name" AS n, SUM("number of certified beds") AS beds FROM nh_providerinfo_parquet GROUP BY 1')
+    assert sorted((r.n, r.beds) for r in out.collect()) == sorted([("Oak, Hall", 200.0), ('The "Pines"', 0.0)])
+
+
+def test_dataset_name_overrides(spark):
+    files = spark.createDataFrame(
+        [(1, "d", "NH_Penalties_Oct2024.csv", 5, dt.datetime(2024, 1, 1), "a\n1\n"), (2, "d", "x.csv", 5, dt.datetime(2024, 1, 1), "a\n1\n")],
+        FILES_SCHEMA,
+    )
+    got = {r.file_name: r.dataset for r in L.dataset_names(files, overrides={"nh_penalties_oct2024.csv": "penalties"}).collect()}
+    assert got == {"NH_Penalties_Oct2024.csv": "datasets/penalties", "x.csv": "datasets/x_parquet"}
