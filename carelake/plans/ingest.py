@@ -171,9 +171,10 @@ def _per_file(spark: SparkSession, plans: list[_FilePlan], values: dict[str, lis
     return spark.createDataFrame(rows, schema)
 
 
-def clean_files(spark: SparkSession, records: DataFrame, plans: list[_FilePlan]) -> DataFrame:
+def clean_files(spark: SparkSession, data: DataFrame, plans: list[_FilePlan]) -> DataFrame:
     """Every file cleaned with its own statistics, all files at once.
 
+    ``data`` holds one row per data record: ``(file_id, fields)`` with the fields as text.
     Rows are held as ``(file_id, _order, base, vals)`` where ``vals`` is an array of
     ``(num, txt)``. Medians, modes and quartiles are computed per (file, column) for all files in
     shared jobs; the small per-file tables of fill values and fences are broadcast (one row per
@@ -184,8 +185,7 @@ def clean_files(spark: SparkSession, records: DataFrame, plans: list[_FilePlan])
         [(p.meta.file_id, p.order, p.kinds, p.base) for p in plans],
         "file_id long, _order int, kinds array<string>, base int",
     )
-    data = records.where(F.col("record_no") > F.lit(0)).join(F.broadcast(layout), "file_id")
-    rows = data.select(
+    rows = data.join(F.broadcast(layout), "file_id").select(
         "file_id",
         "_order",
         "base",
@@ -323,13 +323,26 @@ def ingest_files(
     Returns one audit entry per file in arrival order.
     """
     listed = files.where(L.is_listed(F.col("file_name"), F.col("size_bytes")))
-    records = L.csv_records(listed)
     metas = _file_metadata(listed, prefix)
     if not metas:
         return []
-    inferred: dict[tuple[int, int], str] = {}
-    for r in L.infer_types(L.csv_fields(listed), string_columns).collect():
-        inferred[(r.file_id, r.column_index)] = r.inferred_type
+    data = L.csv_records(listed).where(F.col("record_no") > F.lit(0)).select("file_id", "fields")
+    inferred = {
+        (r.file_id, r.column_index): r.inferred_type
+        for r in L.infer_types(L.csv_fields(listed), string_columns).collect()
+    }
+    return ingest_rows(spark, data, metas, inferred, target, string_columns)
+
+
+def ingest_rows(
+    spark: SparkSession,
+    data: DataFrame,
+    metas: list[_FileMeta],
+    inferred: dict[tuple[int, int], str],
+    target: str,
+    string_columns: tuple[str, ...] = (L.CCN_HEADER,),
+) -> list[FileAudit]:
+    """Clean and merge parsed files: ``data`` is ``(file_id, fields)``, ``metas`` in arrival order."""
     plans, base = [], 0
     for order, meta in enumerate(metas):
         names = L.deduplicated_names(meta.header)
@@ -340,7 +353,7 @@ def ingest_files(
         plans.append(_FilePlan(meta, order, names, [_kind(t) for t in types], base))
         base += len(names)
 
-    cleaned = clean_files(spark, records, plans)
+    cleaned = clean_files(spark, data, plans)
     cleaned_counts = {
         r["file_id"]: r["n"] for r in cleaned.groupBy("file_id").agg(F.count(F.lit(1)).alias("n")).collect()
     }
@@ -357,6 +370,42 @@ def ingest_files(
     ]
 
 
+def ingest_csv_folder(
+    spark: SparkSession,
+    folder: str,
+    target: str,
+    prefix: str = L.DATASET_PREFIX,
+    string_columns: tuple[str, ...] = (L.CCN_HEADER,),
+    multi_line: bool = True,
+) -> list[FileAudit]:
+    """Ingest the CSV files below ``folder`` with Spark's CSV reader, for files of any size.
+
+    Unlike :func:`ingest_files`, no file is held in one row: the listing reads no content, only
+    each file's header record is read on the driver, and the data records are parsed by Spark's
+    CSV reader (quotes, doubled quotes, quoted line breaks with ``multi_line``; set it to False to
+    split large files across tasks when no field holds a line break). Cleaning and merging are the
+    same as for :func:`ingest_files`.
+    """
+    from carelake.sources.csv_files import csv_data_rows, list_csv_files, read_header
+
+    listed = list_csv_files(spark, folder)
+    files = listed.orderBy("modified_at", "file_id").collect()
+    if not files:
+        return []
+    headers = {f.file_id: read_header(spark, f.path) for f in files}
+    data = csv_data_rows(spark, [(f.path, headers[f.file_id]) for f in files], multi_line)
+    counts = {r["file_id"]: r["n"] for r in data.groupBy("file_id").agg(F.count(F.lit(1)).alias("n")).collect()}
+    metas = [
+        _FileMeta(f.file_id, prefix + f.file_name.lower().replace(".csv", "_parquet"), headers[f.file_id], counts.get(f.file_id, 0))
+        for f in files
+    ]
+    long = data.select("file_id", F.posexplode("fields").alias("pos", "value")).select(
+        "file_id", (F.col("pos") + F.lit(1)).cast("int").alias("column_index"), F.lit("").alias("column_name"), "value"
+    )
+    inferred = {(r.file_id, r.column_index): r.inferred_type for r in L.infer_types(long, ()).collect()}
+    return ingest_rows(spark, data, metas, inferred, target, string_columns)
+
+
 def audit_frame(spark: SparkSession, audits: list[FileAudit]) -> DataFrame:
     """The per-file audit as a table."""
     return spark.createDataFrame(

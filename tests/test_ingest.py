@@ -226,3 +226,24 @@ def test_dataset_name_overrides(spark):
     )
     got = {r.file_name: r.dataset for r in L.dataset_names(files, overrides={"nh_penalties_oct2024.csv": "penalties"}).collect()}
     assert got == {"NH_Penalties_Oct2024.csv": "datasets/penalties", "x.csv": "datasets/x_parquet"}
+
+
+def test_csv_reader_path_equals_row_path(spark, sf001, tmp_path):
+    files = spark.read.parquet(os.path.join(sf001, "landing_files.parquet")).collect()
+    root = tmp_path / "landing"
+    for f in files:
+        # One folder per file id keeps two files of the same name apart.
+        path = root / str(f.file_id) / f.folder / f.file_name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(f.content.encode("utf-8"))
+        ts = f.modified_at.replace(tzinfo=dt.timezone.utc).timestamp()
+        os.utime(path, (ts, ts))
+    by_rows = str(tmp_path / "by_rows")
+    by_reader = str(tmp_path / "by_reader")
+    a = ing.ingest_files(spark, L.read_landing_folder(spark, str(root)), by_rows)
+    b = ing.ingest_csv_folder(spark, str(root), by_reader)
+    assert [(x.dataset, x.rows_read, x.rows_cleaned, x.rows_added) for x in a] == [
+        (x.dataset, x.rows_read, x.rows_cleaned, x.rows_added) for x in b
+    ]
+    for ds in ing.stored_datasets(a):
+        assert _stored(spark, by_rows, ds) == _stored(spark, by_reader, ds), ds
