@@ -23,3 +23,13 @@ def late_citation_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 def penalty_summary_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fines and payment denials per state and year."""
     return ins.penalty_summary_by_state(read_table(spark, data_dir, "penalties"))
+
+
+def facility_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per facility with staffing, utilization, readmission, penalties, citations and risk signals."""
+    return ins.facility_risk_profile(
+        read_table(spark, data_dir, "providers"),
+        read_table(spark, data_dir, "vbp_performance"),
+        read_table(spark, data_dir, "penalties"),
+        read_table(spark, data_dir, "health_citations"),
+    )

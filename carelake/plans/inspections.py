@@ -71,3 +71,60 @@ def penalty_summary_by_state(penalties: DataFrame) -> DataFrame:
         F.count_if(denial).alias("denials"),
         F.sum(F.when(denial, F.col("denial_days"))).alias("denial_days"),
     )
+
+
+def _signal(cond: F.Column) -> F.Column:
+    """1 when the condition holds, 0 when it fails or cannot be evaluated."""
+    return F.when(cond, F.lit(1)).otherwise(F.lit(0))
+
+
+def facility_risk_profile(
+    providers: DataFrame,
+    vbp: DataFrame,
+    penalties: DataFrame,
+    citations: DataFrame,
+    max_hours: float = 3.5,
+    high_rate: float = 0.22,
+) -> DataFrame:
+    """One row per facility of the dimension: staffing, utilization, readmission, penalties, citations.
+
+    Every table is first reduced to one row per ``ccn`` (partial aggregates, so a facility with
+    thousands of rows costs one row per partition), and only these per-facility rows are joined,
+    so repeated ids never multiply rows. ``risk_signals`` counts low staffing, high readmission and
+    any harm-level citation (0 to 3); a missing measure raises no signal.
+    """
+    prov = providers.groupBy(F.col("ccn").cast("string").alias("ccn")).agg(
+        F.min("provider_name").alias("provider_name"),
+        F.min("state").alias("state"),
+        F.avg("nurse_hours").alias("nurse_hours"),
+        safe_ratio(F.sum("residents_per_day"), F.sum("certified_beds")).alias("bed_utilization"),
+    )
+    rates = vbp.groupBy(F.col("ccn").cast("string").alias("ccn")).agg(
+        F.avg("readmission_rate").alias("readmission_rate")
+    )
+    pens = penalties.distinct().groupBy(F.col("ccn").cast("string").alias("ccn")).agg(
+        F.count(F.lit(1)).alias("penalties"),
+        F.sum(F.when(F.col("penalty_type") == F.lit("Fine"), F.col("fine_amount"))).alias("fines_total"),
+    )
+    cites = distinct_citations(citations).groupBy(F.col("ccn").cast("string").alias("ccn")).agg(
+        F.count(F.lit(1)).alias("citations"),
+        F.count_if(F.col("scope_severity").isin(*SEVERE_LETTERS)).alias("severe_citations"),
+    )
+    joined = prov.join(rates, "ccn", "left").join(pens, "ccn", "left").join(cites, "ccn", "left")
+    return joined.select(
+        "ccn",
+        "provider_name",
+        "state",
+        "nurse_hours",
+        "bed_utilization",
+        "readmission_rate",
+        F.coalesce(F.col("penalties"), F.lit(0)).alias("penalties"),
+        "fines_total",
+        F.coalesce(F.col("citations"), F.lit(0)).alias("citations"),
+        F.coalesce(F.col("severe_citations"), F.lit(0)).alias("severe_citations"),
+        (
+            _signal(F.col("nurse_hours") < F.lit(max_hours))
+            + _signal(F.col("readmission_rate") >= F.lit(high_rate))
+            + _signal(F.coalesce(F.col("severe_citations"), F.lit(0)) > F.lit(0))
+        ).alias("risk_signals"),
+    )
