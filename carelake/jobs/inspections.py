@@ -33,3 +33,13 @@ def facility_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "penalties"),
         read_table(spark, data_dir, "health_citations"),
     )
+
+
+def quality_measure_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarterly score means per measure and resident type, and their change over the year."""
+    return ins.quality_measure_trend(read_table(spark, data_dir, "quality_measures"))
+
+
+def citation_resend_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Citations delivered again later, per facility, with the longest delay."""
+    return ins.citation_resend_report(read_table(spark, data_dir, "health_citations"))

@@ -128,3 +128,37 @@ def facility_risk_profile(
             + _signal(F.coalesce(F.col("severe_citations"), F.lit(0)) > F.lit(0))
         ).alias("risk_signals"),
     )
+
+
+def quality_measure_trend(measures: DataFrame) -> DataFrame:
+    """Per measure code and resident type: quarterly score means and the change from Q1 to Q4.
+
+    Each mean skips missing scores; ``change`` is NULL when either quarter has no score.
+    """
+    agg = measures.groupBy("measure_code", "resident_type").agg(
+        F.count(F.lit(1)).alias("facility_rows"),
+        *[F.avg(f"q{k}_score").alias(f"q{k}_mean") for k in range(1, 5)],
+        F.avg("four_quarter_avg").alias("four_quarter_mean"),
+    )
+    return agg.withColumn("change", F.col("q4_mean") - F.col("q1_mean"))
+
+
+def citation_resend_report(citations: DataFrame) -> DataFrame:
+    """Per facility: deficiencies delivered more than once at different times, and the longest delay.
+
+    A deficiency is a citation row without its arrival time. ``resent_citations`` counts those
+    that arrived at two or more distinct times, ``extra_arrivals`` the arrivals beyond the first,
+    and ``max_delay_days`` the longest gap in whole days between first and last arrival.
+    """
+    keep = [c for c in citations.columns if c != "received_at"]
+    per_citation = citations.groupBy(*[col(c) for c in keep]).agg(
+        F.count_distinct("received_at").alias("_arrivals"),
+        F.min("received_at").alias("_first"),
+        F.max("received_at").alias("_last"),
+    )
+    resent = per_citation.where(F.col("_arrivals") > F.lit(1))
+    return resent.groupBy("ccn").agg(
+        F.count(F.lit(1)).alias("resent_citations"),
+        F.sum(F.col("_arrivals") - F.lit(1)).alias("extra_arrivals"),
+        F.max(F.datediff(F.to_date("_last"), F.to_date("_first"))).alias("max_delay_days"),
+    )
