@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carelake.functions.expressions import col
+from carelake.functions.joins import broadcast_if_small
 from carelake.functions.stats import quantiles_of_values
 from carelake.operators.impute import UNKNOWN as L_UNKNOWN
 from carelake.operators.merge import align, anti_join_rows, new_rows
@@ -185,7 +186,9 @@ def clean_files(spark: SparkSession, data: DataFrame, plans: list[_FilePlan]) ->
         [(p.meta.file_id, p.order, p.kinds, p.base) for p in plans],
         "file_id long, _order int, kinds array<string>, base int",
     )
-    rows = data.join(F.broadcast(layout), "file_id").select(
+    # Side tables hold one row per file; their size is known here, so the broadcast is checked.
+    side_bytes = 64 * len(plans) + 24 * total
+    rows = data.join(broadcast_if_small(layout, side_bytes), "file_id").select(
         "file_id",
         "_order",
         "base",
@@ -206,7 +209,7 @@ def clean_files(spark: SparkSession, data: DataFrame, plans: list[_FilePlan]) ->
     fills = _per_file(
         spark, plans, {"n": fill_num, "t": fill_txt}, "file_id long, fn array<double>, ft array<string>"
     )
-    filled = rows.join(F.broadcast(fills), "file_id").select(
+    filled = rows.join(broadcast_if_small(fills, side_bytes + 64 * total), "file_id").select(
         "file_id",
         "_order",
         "base",
@@ -236,7 +239,7 @@ def clean_files(spark: SparkSession, data: DataFrame, plans: list[_FilePlan]) ->
         num = F.when(v["num"] < low, low).when(v["num"] > high, high).otherwise(v["num"])
         return F.struct(num.alias("num"), v["txt"].alias("txt"))
 
-    return deduped.join(F.broadcast(bounds), "file_id").select(
+    return deduped.join(broadcast_if_small(bounds, side_bytes), "file_id").select(
         "file_id", "_order", F.transform("vals", cap).alias("vals")
     )
 
@@ -260,8 +263,9 @@ def _dataset_rows(spark: SparkSession, cleaned: DataFrame, plans: list[_FilePlan
         [(p.meta.file_id, {n: i + 1 for i, n in enumerate(p.names)}) for p in plans],
         "file_id long, pos map<string,int>",
     )
+    width = sum(len(n) + 8 for p in plans for n in p.names)
     mine = cleaned.where(F.col("file_id").isin(*[p.meta.file_id for p in plans])).join(
-        F.broadcast(positions), "file_id"
+        broadcast_if_small(positions, 64 * len(plans) + width), "file_id"
     )
     out = []
     for n in order:
