@@ -90,6 +90,8 @@ def exact_quantiles(
     Returns ``{column: [q(p) for p in probs]}``; a column without values gives ``None``s.
     NULL and NaN are skipped; repeated values count once per row.
     """
+    if not columns or not probs:
+        return {c: [None] * len(probs) for c in columns}
     by_id = quantiles_of_values(long_doubles(df, columns), len(columns), probs, buckets, collect_limit)
     return {c: by_id[i] for i, c in enumerate(columns)}
 

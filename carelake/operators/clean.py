@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from carelake.functions.expressions import numeric_columns, other_columns
+from carelake.operators.profile import columns_with_gaps
 from carelake.functions.stats import exact_medians
 from carelake.operators.impute import fill_values, mode_fill_values
 from carelake.operators.outliers import Fences, cap_outliers, iqr_fences
@@ -45,8 +46,11 @@ def clean_table_with_stats(
     """
     nums = numeric_columns(df, exclude)
     others = [c for c in other_columns(df) if c not in nums]
-    medians = exact_medians(df, nums)
-    modes = mode_fill_values(df, others)
+    # Only columns with gaps need a fill value; one cheap pass finds them, so complete columns
+    # (often long texts) are never grouped by value.
+    gaps = columns_with_gaps(df)
+    medians = {c: None for c in nums} | exact_medians(df, [c for c in nums if c in gaps])
+    modes = {c: None for c in others} | mode_fill_values(df, [c for c in others if c in gaps])
     filled = fill_values(fill_values(df, medians, as_double=tuple(nums)), modes)
     deduped = filled.distinct()
     if cut_lineage:

@@ -36,6 +36,15 @@ def null_profile(df: DataFrame, table_name: str) -> DataFrame:
     )
 
 
+def columns_with_gaps(df: DataFrame) -> set[str]:
+    """Names of the columns holding at least one NULL or NaN, from one aggregate pass."""
+    fields = df.schema.fields
+    if not fields:
+        return set()
+    row = df.agg(*[F.max(_missing(f.name, f.dataType)).alias(f"g{i}") for i, f in enumerate(fields)]).collect()[0]
+    return {f.name for i, f in enumerate(fields) if row[f"g{i}"]}
+
+
 def _row_groups(df: DataFrame) -> DataFrame:
     """Distinct whole rows with their multiplicity ``_n`` (NULL equals NULL)."""
     return df.groupBy(*[col(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))
