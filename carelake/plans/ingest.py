@@ -390,14 +390,28 @@ def ingest_csv_folder(
     split large files across tasks when no field holds a line break). Cleaning and merging are the
     same as for :func:`ingest_files`.
     """
-    from carelake.sources.csv_files import csv_data_rows, list_csv_files, read_header
+    from carelake.sources.csv_files import list_csv_files
 
-    listed = list_csv_files(spark, folder)
-    files = listed.orderBy("modified_at", "file_id").collect()
+    files = list_csv_files(spark, folder).orderBy("modified_at", "file_id").collect()
+    return ingest_csv_paths(spark, files, target, prefix, string_columns, multi_line)
+
+
+def ingest_csv_paths(
+    spark: SparkSession,
+    files: list,
+    target: str,
+    prefix: str = L.DATASET_PREFIX,
+    string_columns: tuple[str, ...] = (L.CCN_HEADER,),
+    multi_line: bool = True,
+) -> list[FileAudit]:
+    """Ingest listed CSV files (rows with ``file_id, path, file_name, modified_at``) in place."""
+    from carelake.sources.csv_files import csv_data_rows, read_header
+
+    files = sorted(files, key=lambda f: (f.modified_at, f.file_id))
     if not files:
         return []
     headers = {f.file_id: read_header(spark, f.path) for f in files}
-    data = csv_data_rows(spark, [(f.path, headers[f.file_id]) for f in files], multi_line)
+    data = csv_data_rows(spark, [(f.file_id, f.path, headers[f.file_id]) for f in files], multi_line)
     counts = {r["file_id"]: r["n"] for r in data.groupBy("file_id").agg(F.count(F.lit(1)).alias("n")).collect()}
     metas = [
         _FileMeta(f.file_id, prefix + f.file_name.lower().replace(".csv", "_parquet"), headers[f.file_id], counts.get(f.file_id, 0))

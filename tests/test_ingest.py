@@ -247,3 +247,12 @@ def test_csv_reader_path_equals_row_path(spark, sf001, tmp_path):
     ]
     for ds in ing.stored_datasets(a):
         assert _stored(spark, by_rows, ds) == _stored(spark, by_reader, ds), ds
+
+
+def test_csv_reader_path_with_spaces_and_percent_in_names(spark, tmp_path):
+    # Made-up file whose folder and name need URI encoding.
+    folder = tmp_path / "drop one"
+    folder.mkdir()
+    (folder / "nh penalties 100%.csv").write_bytes(b"CMS Certification Number (CCN),Fine Amount\n015009,10.5\n015010,\n")
+    audits = ing.ingest_csv_folder(spark, str(tmp_path), str(tmp_path / "out"))
+    assert [(a.dataset, a.rows_read, a.rows_added) for a in audits] == [("datasets/nh penalties 100%_parquet", 2, 2)]
