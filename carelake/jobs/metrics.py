@@ -49,7 +49,7 @@ def staffing_readmission_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_staffing_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per state Pearson correlation of readmission rate and nurse hours, lowest first."""
-    return m.state_staffing_correlation(_pairs(spark, data_dir))
+    return m.state_staffing_correlation(_vbp(spark, data_dir), _providers(spark, data_dir))
 
 
 def state_bed_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +79,7 @@ def chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staffing_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
     """Associated readmission change for 15 percent more staffing."""
-    return m.staffing_what_if(_pairs(spark, data_dir), uplift=0.15)
+    return m.staffing_what_if(_vbp(spark, data_dir), _providers(spark, data_dir), uplift=0.15)
 
 
 def format_percent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +122,7 @@ def national_readmission(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def national_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staffing-readmission correlation over all matched pairs."""
-    return r.national_correlation(_pairs(spark, data_dir))
+    return r.national_correlation(_vbp(spark, data_dir), _providers(spark, data_dir))
 
 
 def high_risk_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +132,7 @@ def high_risk_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine states with the largest share of high-risk pairs."""
-    return r.state_risk_ranking(_pairs(spark, data_dir), top=9)
+    return r.state_risk_ranking(_vbp(spark, data_dir), _providers(spark, data_dir), top=9)
 
 
 def risk_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,4 +167,4 @@ def cleaned_state_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """State staffing-readmission correlation after both tables are cleaned with their own statistics."""
     providers = clean_table(_providers(spark, data_dir), exclude=("ccn",))
     vbp = clean_table(_vbp(spark, data_dir), exclude=("ccn",))
-    return m.state_staffing_correlation(m.staffing_readmission_pairs(vbp, providers))
+    return m.state_staffing_correlation(vbp, providers)

@@ -7,8 +7,10 @@ Every function takes the facility dimension (``providers``) and/or the facility
 zero; sorts put NULLs last and break ties on the group keys so results are deterministic.
 
 Aggregations run as partial (map-side) aggregates followed by one exchange on the group keys.
-The only join, on the certification number, is left to adaptive execution, which broadcasts a
-side only when its measured size is below the broadcast threshold and splits skewed keys.
+Statistics over ccn-matched pairs (correlations, the what-if slope) are computed from per-facility
+moments and never form the pairs; only the pairs query itself joins row to row, and that join is
+left to adaptive execution, which broadcasts a side only under the measured size threshold and
+splits skewed keys.
 """
 
 from __future__ import annotations
@@ -16,7 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.functions.expressions import pearson, round_places, safe_ratio, slope
+from carelake.functions.expressions import round_places, safe_ratio
+from carelake.plans.pair_moments import pair_stats, pearson_of_pairs, slope_of_pairs
 
 LOW_STAFFING_HOURS = 3.5
 """Hours per resident per day below which a state or facility counts as low-staffed."""
@@ -93,17 +96,16 @@ def staffing_readmission_pairs(vbp: DataFrame, providers: DataFrame) -> DataFram
     )
 
 
-def state_staffing_correlation(pairs: DataFrame) -> DataFrame:
-    """Per state of the pairs: Pearson correlation of readmission and staffing (4 places), lowest first."""
-    return (
-        pairs.groupBy("state")
-        .agg(
-            round_places(pearson(F.col("readmission_rate"), F.col("nurse_hours")), 4).alias(
-                "correlation_staffing_readmission"
-            )
-        )
-        .orderBy(F.asc_nulls_last("correlation_staffing_readmission"), F.asc_nulls_last("state"))
-    )
+def state_staffing_correlation(vbp: DataFrame, providers: DataFrame) -> DataFrame:
+    """Per state of the matched pairs: Pearson correlation of readmission and staffing (4 places).
+
+    Computed from per-facility moments (:mod:`carelake.plans.pair_moments`), so a facility id
+    repeated on both sides never multiplies rows. Lowest first, NULLs last, ties by state.
+    """
+    stats = pair_stats(vbp, providers, "readmission_rate", "nurse_hours", ["state"])
+    return stats.select(
+        "state", round_places(pearson_of_pairs(), 4).alias("correlation_staffing_readmission")
+    ).orderBy(F.asc_nulls_last("correlation_staffing_readmission"), F.asc_nulls_last("state"))
 
 
 def state_bed_utilization(providers: DataFrame) -> DataFrame:
@@ -175,22 +177,21 @@ def chart_series(state_view: DataFrame, measures: list[str], id_column: str = "s
     ).unpivot(id_column, measures, "measure", "value")
 
 
-def staffing_what_if(pairs: DataFrame, uplift: float = 0.15) -> DataFrame:
+def staffing_what_if(vbp: DataFrame, providers: DataFrame, uplift: float = 0.15) -> DataFrame:
     """Associated relative change in readmission for ``uplift`` more staffing (not a causal effect).
 
-    slope = covar_pop(rate, hours) / var_pop(hours); relative change = slope * uplift * mean hours /
-    mean rate. NULL for fewer than two pairs, constant hours, or a zero mean rate.
+    Over all matched pairs: slope = covar_pop(rate, hours) / var_pop(hours); relative change =
+    slope * uplift * mean hours / mean rate. NULL for fewer than two pairs, constant hours, or a
+    zero mean rate. Computed from per-facility moments, without forming the pairs.
     """
-    agg = pairs.agg(
-        F.count(F.lit(1)).alias("n"),
-        slope(F.col("readmission_rate"), F.col("nurse_hours")).alias("slope"),
-        F.avg("nurse_hours").alias("_h"),
-        F.avg("readmission_rate").alias("_r"),
+    stats = pair_stats(vbp, providers, "readmission_rate", "nurse_hours", [])
+    with_slope = stats.select(
+        F.col("pairs").alias("n"), slope_of_pairs().alias("slope"), "mean_x", "mean_y"
     )
-    return agg.select(
+    return with_slope.select(
         "n",
         "slope",
-        F.try_divide(F.col("slope") * F.lit(uplift) * F.col("_h"), F.col("_r")).alias("relative_change"),
+        F.try_divide(F.col("slope") * F.lit(uplift) * F.col("mean_x"), F.col("mean_y")).alias("relative_change"),
     )
 
 
@@ -202,9 +203,7 @@ def state_risk_overview(providers: DataFrame, vbp: DataFrame, max_hours: float =
         F.avg("nurse_hours").alias("_hours"),
         F.sum("total_fines").alias("total_fines"),
     )
-    corr = state_staffing_correlation(staffing_readmission_pairs(vbp, providers)).select(
-        "state", "correlation_staffing_readmission"
-    )
+    corr = state_staffing_correlation(vbp, providers).select("state", "correlation_staffing_readmission")
     states = providers.select("state").union(vbp.select("state")).distinct()
     joined = states.join(prov, "state", "left").join(corr, "state", "left")
     return joined.select(

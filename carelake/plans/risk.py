@@ -10,13 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.functions.expressions import pearson, round_places, safe_ratio
+from carelake.functions.expressions import round_places, safe_ratio
+from carelake.plans.pair_moments import pair_stats, pearson_of_pairs
 from carelake.plans.metrics import (
     HIGH_READMISSION_RATE,
     HIGH_TURNOVER_PCT,
     LOW_STAFFING_HOURS,
     MIN_STAFFING_HOURS,
-    _pairs,
 )
 
 UTILIZATION_BANDS = ("below", "target", "above", "overcrowded", "unknown")
@@ -45,11 +45,8 @@ def turnover_summary(providers: DataFrame, high_pct: float = HIGH_TURNOVER_PCT)
 
 def turnover_outcome_correlation(vbp: DataFrame, providers: DataFrame) -> DataFrame:
     """National correlation of facility turnover with readmission over ccn-matched pairs (4 places)."""
-    pairs = _pairs(vbp, providers, "readmission_rate", "turnover_pct")
-    return pairs.agg(
-        F.count(F.lit(1)).alias("n"),
-        round_places(pearson(F.col("readmission_rate"), F.col("turnover_pct")), 4).alias("correlation"),
-    )
+    stats = pair_stats(vbp, providers, "readmission_rate", "turnover_pct", [])
+    return stats.select(F.col("pairs").alias("n"), round_places(pearson_of_pairs(), 4).alias("correlation"))
 
 
 def utilization_band(residents: "F.Column", beds: "F.Column") -> "F.Column":
@@ -82,12 +79,10 @@ def national_readmission(vbp: DataFrame, high_rate: float = HIGH_READMISSION_RAT
     return vbp.agg(F.avg(r).alias("avg_rate"), F.count_if(r >= F.lit(high_rate)).alias("high_facilities"))
 
 
-def national_correlation(pairs: DataFrame) -> DataFrame:
+def national_correlation(vbp: DataFrame, providers: DataFrame) -> DataFrame:
     """Correlation of readmission and staffing over all matched pairs, without grouping (4 places)."""
-    return pairs.agg(
-        F.count(F.lit(1)).alias("n"),
-        round_places(pearson(F.col("readmission_rate"), F.col("nurse_hours")), 4).alias("correlation"),
-    )
+    stats = pair_stats(vbp, providers, "readmission_rate", "nurse_hours", [])
+    return stats.select(F.col("pairs").alias("n"), round_places(pearson_of_pairs(), 4).alias("correlation"))
 
 
 def _high_risk(max_hours: float, high_rate: float) -> "F.Column":
@@ -102,16 +97,28 @@ def high_risk_facilities(
 
 
 def state_risk_ranking(
-    pairs: DataFrame,
+    vbp: DataFrame,
+    providers: DataFrame,
     top: int = 9,
     max_hours: float = LOW_STAFFING_HOURS,
     high_rate: float = HIGH_READMISSION_RATE,
 ) -> DataFrame:
-    """The ``top`` states by share of high-risk pairs among their pairs; ties by state name."""
-    agg = pairs.groupBy("state").agg(
-        (F.count_if(_high_risk(max_hours, high_rate)) / F.count(F.lit(1))).alias("risk_score")
+    """The ``top`` states by share of high-risk pairs among their matched pairs; ties by state name.
+
+    High-risk pairs are counted per facility as (rows with a high rate) x (rows with low hours),
+    so the pairs themselves are never formed.
+    """
+    stats = pair_stats(
+        vbp,
+        providers,
+        "readmission_rate",
+        "nurse_hours",
+        ["state"],
+        y_flags={"high": F.col("readmission_rate") >= F.lit(high_rate)},
+        x_flags={"low": F.col("nurse_hours") < F.lit(max_hours)},
     )
-    return agg.orderBy(F.desc_nulls_last("risk_score"), F.asc_nulls_last("state")).limit(top)
+    scored = stats.select("state", (F.col("high__low") / F.col("pairs")).alias("risk_score"))
+    return scored.orderBy(F.desc_nulls_last("risk_score"), F.asc_nulls_last("state")).limit(top)
 
 
 def risk_heatmap(
