@@ -10,7 +10,7 @@ anything with text to text) and a column missing on one side is NULL there.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions.expressions import col
@@ -66,3 +66,34 @@ def union_by_name(history: DataFrame, batch: DataFrame) -> DataFrame:
 def incremental_merge(history: DataFrame, batch: DataFrame) -> DataFrame:
     """The distinct union of history and batch: merging the same batch twice equals once."""
     return union_by_name(history, batch).distinct()
+
+
+def row_hash(columns: list[str]) -> Column:
+    """A 64-bit hash of whole rows in which NULL positions count (``(a, NULL)`` differs from ``(NULL, a)``)."""
+    parts = []
+    for c in columns:
+        parts += [col(c), col(c).isNull()]
+    return F.xxhash64(*parts)
+
+
+def anti_join_rows_hashed(
+    left: DataFrame, right: DataFrame, columns: list[str], hash_of=row_hash
+) -> DataFrame:
+    """Same result as :func:`anti_join_rows`, moving only hashes of ``right`` through the shuffle.
+
+    Rows of ``left`` whose hash occurs nowhere in ``right`` are new without further checks. Only
+    the rest, usually a small share, is compared in full with the ``right`` rows of the same
+    hash, so a large ``right`` side (stored history) contributes one narrow hash column plus the
+    few rows whose hashes match, instead of every whole row.
+    """
+    h = hash_of(columns)
+    tagged = left.withColumn("_rh", h)
+    stored = right.select(*[col(c) for c in columns]).withColumn("_rh", h)
+    hashes = stored.select("_rh").distinct()
+    unseen = tagged.join(hashes, "_rh", "left_anti")
+    seen = tagged.join(hashes, "_rh", "left_semi")
+    candidates = stored.join(seen.select("_rh").distinct(), "_rh", "left_semi")
+    keys = candidates.select(F.col("_rh").alias("_kh"), *[col(c).alias(f"_h{i}") for i, c in enumerate(columns)]).distinct()
+    cond = [F.col("_rh") == F.col("_kh")] + [col(c).eqNullSafe(F.col(f"_h{i}")) for i, c in enumerate(columns)]
+    confirmed = seen.join(keys, cond, "left_anti")
+    return unseen.unionByName(confirmed).drop("_rh")

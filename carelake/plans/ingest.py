@@ -27,11 +27,14 @@ from carelake.functions.expressions import col
 from carelake.functions.joins import broadcast_if_small
 from carelake.functions.stats import quantiles_of_values
 from carelake.operators.impute import UNKNOWN as L_UNKNOWN
-from carelake.operators.merge import align, anti_join_rows, new_rows
+from carelake.operators.merge import align, anti_join_rows, anti_join_rows_hashed, new_rows
 from carelake.operators.outliers import IQR_FACTOR
 from carelake.session import shared_dir
 from carelake.sources import landing as L
-from carelake.sources.parquet import append_stored, read_stored, replace_stored
+from carelake.sources.parquet import append_stored, read_stored, replace_stored, stored_bytes
+
+HASHED_MERGE_BYTES = 1 << 30
+"""Stored size above which new rows are found by row hashes first (see ``anti_join_rows_hashed``)."""
 
 
 @dataclass(frozen=True)
@@ -79,7 +82,10 @@ def merge_into_stored(batch: DataFrame, path: str) -> int:
     h, b = align(history, batch)
     stored_types = {f.name: f.dataType for f in history.schema.fields}
     widened = any(stored_types[f.name] != f.dataType for f in h.schema.fields if f.name in stored_types)
-    fresh, obs = _counted(new_rows(b.distinct(), h))
+    if stored_bytes(spark, path) > HASHED_MERGE_BYTES:
+        fresh, obs = _counted(anti_join_rows_hashed(b.distinct(), h, list(h.columns)))
+    else:
+        fresh, obs = _counted(new_rows(b.distinct(), h))
     if widened:
         replace_stored(h.unionByName(fresh), path)
     else:
@@ -296,7 +302,8 @@ def _merge_dataset(spark: SparkSession, rows: DataFrame, path: str) -> dict[int,
         h = h.drop("_order")
         stored = {f.name: f.dataType for f in history.schema.fields}
         widened = any(stored[f.name] != f.dataType for f in h.schema.fields if f.name in stored)
-        grouped = anti_join_rows(grouped, h, list(h.columns))
+        compare = anti_join_rows_hashed if stored_bytes(spark, path) > HASHED_MERGE_BYTES else anti_join_rows
+        grouped = compare(grouped, h, list(h.columns))
     shared_dir(spark)
     fresh = grouped.checkpoint(eager=True)
     added = {r["_order"]: r["n"] for r in fresh.groupBy("_order").agg(F.count(F.lit(1)).alias("n")).collect()}

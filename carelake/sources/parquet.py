@@ -65,6 +65,15 @@ def current_version(spark: SparkSession, path: str) -> str | None:
     return committed[-1] if committed else None
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes of the current version at ``path`` (0 when nothing is stored), from file metadata."""
+    if not exists(spark, path):
+        return 0
+    target = current_version(spark, path) or path
+    fs, jpath = _fs(spark, target)
+    return int(fs.getContentSummary(jpath).getLength())
+
+
 def empty_frame(spark: SparkSession) -> DataFrame:
     """A table with no rows and no columns: the history of a dataset never stored."""
     return spark.createDataFrame([], T.StructType([]))

@@ -256,3 +256,17 @@ def test_csv_reader_path_with_spaces_and_percent_in_names(spark, tmp_path):
     (folder / "nh penalties 100%.csv").write_bytes(b"CMS Certification Number (CCN),Fine Amount\n015009,10.5\n015010,\n")
     audits = ing.ingest_csv_folder(spark, str(tmp_path), str(tmp_path / "out"))
     assert [(a.dataset, a.rows_read, a.rows_added) for a in audits] == [("datasets/nh penalties 100%_parquet", 2, 2)]
+
+
+def test_hashed_history_comparison_gives_the_same_tables(spark, sf001, monkeypatch):
+    files = spark.read.parquet(os.path.join(sf001, "landing_files.parquet"))
+    plain = work_path(spark, "t_plain")
+    ing.ingest_files(spark, files, plain)
+    second_plain = ing.ingest_files(spark, files, plain)
+    monkeypatch.setattr(ing, "HASHED_MERGE_BYTES", -1)
+    hashed = work_path(spark, "t_hashed")
+    audits = ing.ingest_files(spark, files, hashed)
+    second_hashed = ing.ingest_files(spark, files, hashed)
+    assert [a.rows_added for a in second_plain] == [a.rows_added for a in second_hashed] == [0] * len(audits)
+    for ds in ing.stored_datasets(audits):
+        assert _stored(spark, plain, ds) == _stored(spark, hashed, ds), ds

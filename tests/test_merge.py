@@ -37,3 +37,20 @@ def test_widening_number_with_text(spark):
     out = incremental_merge(history, batch)
     assert dict(out.dtypes)["r"] == "string"
     assert _rows(out) == sorted([(1, "0.25"), (2, "n/a")], key=repr)
+
+
+def test_hashed_anti_join_equals_plain_including_collisions(spark):
+    from pyspark.sql import functions as F
+
+    from carelake.operators.merge import anti_join_rows, anti_join_rows_hashed
+
+    left = spark.createDataFrame([(1, None), (2, "b"), (3, "c"), (3, "c"), (None, None), (4, "d")], "k long, v string")
+    right = spark.createDataFrame([(1, None), (2, "B"), (3, "c"), (None, None), (None, None)], "k long, v string")
+    cols = ["k", "v"]
+    plain = sorted(map(tuple, anti_join_rows(left, right, cols).collect()), key=repr)
+    hashed = sorted(map(tuple, anti_join_rows_hashed(left, right, cols).collect()), key=repr)
+    # A constant hash makes every row collide, so only the exact comparison decides.
+    colliding = sorted(
+        map(tuple, anti_join_rows_hashed(left, right, cols, hash_of=lambda c: F.lit(7).cast("long")).collect()), key=repr
+    )
+    assert plain == hashed == colliding == sorted([(2, "b"), (4, "d")], key=repr)
