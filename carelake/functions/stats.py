@@ -6,9 +6,9 @@ Spark's ``percentile`` keeps every distinct value of a group in one buffer, so a
 percentile over a large, high-cardinality column finishes in a single task. ``exact_quantiles``
 instead narrows down on each wanted rank by range refinement:
 
-1. one job counts rows per distinct value (cached) and gives rows, distinct values, ``min`` and
-   ``max`` per column; when the distinct values of all columns number at most ``collect_limit``
-   their counts settle every quantile directly;
+1. one job counts rows per distinct value (cached) and fetches at most ``collect_limit + 1`` of
+   those counts; when all of them fit, they settle every quantile directly. Otherwise a summary
+   gives rows, distinct values, ``min`` and ``max`` per column;
 2. each wanted rank starts with the range ``[min, max]``; a pass splits every open range into
    ``buckets`` equal-width buckets and counts rows, minimum and maximum per bucket (a partial
    aggregate; only ``buckets`` rows per range reach the driver);
@@ -142,19 +142,22 @@ def quantiles_of_values(
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     try:
+        # At most collect_limit + 1 value counts reach the driver; when they are all there, they
+        # settle every quantile and no further pass is needed.
+        head = counted.limit(collect_limit + 1).collect()
+        if len(head) <= collect_limit:
+            by_col: dict[int, list[tuple[float, int]]] = defaultdict(list)
+            for r in head:
+                by_col[r.cid].append((r.value, r.c))
+            for i, c in enumerate(columns):
+                result[c] = _quantiles_from_counts(sorted(by_col.get(i, [])), probs)
+            return result
         stats = counted.groupBy("cid").agg(
             F.sum("c").alias("n"),
             F.count(F.lit(1)).alias("d"),
             F.min("value").alias("lo"),
             F.max("value").alias("hi"),
         ).collect()
-        if sum(r.d for r in stats) <= collect_limit:
-            by_col: dict[int, list[tuple[float, int]]] = defaultdict(list)
-            for r in counted.collect():
-                by_col[r.cid].append((r.value, r.c))
-            for i, c in enumerate(columns):
-                result[c] = _quantiles_from_counts(sorted(by_col.get(i, [])), probs)
-            return result
         found = _refine(spark, counted, stats, probs, buckets, collect_limit)
     finally:
         counted.unpersist()
