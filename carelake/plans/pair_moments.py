@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carelake.session import shared_dir
+
 
 def _side(df: DataFrame, value: str, keys: list[str], flags: dict[str, Column], tag: str) -> DataFrame:
     v = F.col(value).cast("double")
@@ -72,6 +74,10 @@ def pair_stats(
         "yhi",
         *[(F.col(f"y_{a}") * F.col(f"x_{b}")).alias(f"{a}__{b}") for a in y_flags for b in x_flags],
     )
+    # The blocks (one row per facility id and group) feed two aggregations; checkpointing them
+    # to the shared folder scans each source table once and cuts the lineage.
+    shared_dir(blocks.sparkSession)
+    blocks = blocks.checkpoint(eager=True)
     total_aggs = [
         F.coalesce(F.sum("nb"), F.lit(0)).alias("pairs"),
         (F.sum(F.col("nb") * F.col("mx")) / F.sum("nb")).alias("mean_x"),

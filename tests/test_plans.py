@@ -30,7 +30,7 @@ def test_no_python_in_plans(spark, sf001, job):
 
 
 def test_scan_reads_only_needed_columns(spark, sf001):
-    plan = metrics.state_staffing_correlation(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    plan = metrics.staffing_readmission_pairs(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     # The facility scan reads ccn and nurse_hours only; unused columns never appear in the plan.
     assert "nurse_hours" in plan
     assert "city" not in plan and "turnover_pct" not in plan and "ownership_type" not in plan
