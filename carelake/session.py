@@ -13,8 +13,9 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and intermediate tables.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint directory). When neither is
-    set, as in a local session, a fresh temporary folder is created and registered as the
-    checkpoint directory so later calls agree.
+    set in a local session (``local`` master), a fresh temporary folder is created and registered
+    as the checkpoint directory so later calls agree. On a cluster a machine-local folder would not
+    be shared by the executors, so an unset folder is an error there.
     """
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
@@ -23,6 +24,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = jsc.sc().getCheckpointDir()
     if current.isDefined():
         return current.get().rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder shared by the driver and all executors")
     base = tempfile.mkdtemp(prefix="carelake-")
     spark.sparkContext.setCheckpointDir(base)
     current = jsc.sc().getCheckpointDir()
