@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from carelake.functions.expressions import col, nan_to_null, numeric_columns, other_columns
 from carelake.functions.stats import approx_quantiles, exact_medians, exact_modes
+from carelake.operators.profile import columns_with_gaps
 
 UNKNOWN = "Unknown"
 """Fill value of a text column that has no values at all."""
@@ -38,13 +39,19 @@ def fill_values(df: DataFrame, values: dict[str, Any], as_double: tuple[str, ...
     return _replace(df, exprs)
 
 
+def _with_gaps(df: DataFrame, columns: list[str]) -> list[str]:
+    """The given columns that hold at least one NULL or NaN (one aggregate pass)."""
+    gaps = columns_with_gaps(df.select(*[col(c) for c in columns])) if columns else set()
+    return [c for c in columns if c in gaps]
+
+
 def fill_median(df: DataFrame, columns: list[str] | None = None, exclude: tuple[str, ...] = ()) -> DataFrame:
     """Numeric columns as double with NULL/NaN replaced by the column's exact median.
 
-    A column with no values stays NULL.
+    A column with no values stays NULL. Medians are computed only for columns with gaps.
     """
     cols = columns if columns is not None else numeric_columns(df, exclude)
-    medians = exact_medians(df, cols)
+    medians = {c: None for c in cols} | exact_medians(df, _with_gaps(df, cols))
     return fill_values(df, medians, as_double=tuple(cols))
 
 
@@ -74,7 +81,9 @@ def fill_mode(
     """Non-numeric columns with NULL replaced by the column's mode (ties to the smallest value).
 
     A text column that has no values becomes ``Unknown`` when ``unknown_text`` is set; other
-    columns without values stay NULL.
+    columns without values stay NULL. Modes are computed only for columns with gaps, so complete
+    columns (often long texts) are never grouped by value.
     """
     cols = columns if columns is not None else other_columns(df, exclude)
-    return fill_values(df, mode_fill_values(df, cols, unknown_text))
+    values = {c: None for c in cols} | mode_fill_values(df, _with_gaps(df, cols), unknown_text)
+    return fill_values(df, values)
