@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from carelake.llm import class_model, embedding_dedup, language_id, near_dedup, quality, source_mixing, token_counts, url_filter
+from carelake.llm import class_model, embedding_dedup, language_id, near_dedup, quality, repeated_passages as passages, source_mixing, token_counts, url_filter
 from carelake.session import read_table, work_path
 
 URL_RULES = [
@@ -37,6 +37,11 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.judge_quality(docs, ratio)
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings of earlier ones."""
+    return passages.repeated_passages(read_table(spark, data_dir, "documents"))
+
+
 def class_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class-based language-model score of every document, a seventh of them held out of training."""
     return class_model.score_held_out(read_table(spark, data_dir, "documents"))
