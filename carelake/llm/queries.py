@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from carelake.llm import class_model, embedding_dedup, language_id, near_dedup, quality, repeated_passages as passages, source_mixing, token_counts, url_filter
+from carelake.llm import class_model, embedding_dedup, language_id, near_dedup, quality, repeated_passages as passages, sentence_pieces as pieces, source_mixing, token_counts, url_filter
 from carelake.session import read_table, work_path
 
 URL_RULES = [
@@ -30,6 +30,14 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_dedup.near_duplicates(read_table(spark, data_dir, "documents"))
 
 
+def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Piece ids of every document, and whether decoding them gives its text back."""
+    model = pieces.load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    both = pieces.decode_texts(pieces.encode_texts(docs, model), model)
+    return both.select("doc_id", "piece_ids", F.coalesce(F.size("piece_ids"), F.lit(0)).alias("n_pieces"), F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"))
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics and verdict of every document, against the documents labelled good."""
     docs = read_table(spark, data_dir, "documents")
