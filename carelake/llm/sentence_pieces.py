@@ -150,17 +150,25 @@ def best_path(word: Column, edges: Column) -> Column:
 
 def best_merges(word: Column, edges: Column) -> Column:
     """BPE: join the neighbours that form the best-scoring piece, the leftmost of equals, until none do."""
+    # Inside a fold, a plain expression is computed again for every element. So the scores travel in the state,
+    # and the best pair is bound as the one element of an array.
     scores = F.map_from_entries(F.array_distinct(F.transform(edges, lambda e: F.struct(e["piece"], e["score"]))))
+    letters = F.transform(F.sequence(F.lit(1), F.length(word)), lambda i: F.substr(word, i, F.lit(1)))
 
-    def step(state: Column, _: Column) -> Column:
-        pairs = F.transform(F.sequence(F.lit(1), F.greatest(F.size(state) - 1, F.lit(1))), lambda i: F.struct(F.try_element_at(scores, F.concat(F.get(state, i - 1), F.get(state, i))).alias("score"), F.negate(i).alias("at")))
-        best = F.array_max(F.filter(pairs, lambda p: p["score"].isNotNull()))
+    def join(parts: Column, best: Column) -> Column:
         at = F.negate(best["at"])
-        joined = F.concat(F.slice(state, 1, at - 1), F.array(F.concat(F.get(state, at - 1), F.get(state, at))), F.slice(state, at + 2, F.size(state)))
-        return F.when(best.isNull(), state).otherwise(joined)
+        joined = F.concat(F.slice(parts, 1, at - 1), F.array(F.concat(F.get(parts, at - 1), F.get(parts, at))), F.slice(parts, at + 2, F.size(parts)))
+        return F.when(best["score"].isNull(), parts).otherwise(joined)
 
-    letters = F.transform(F.sequence(F.lit(1), F.length(word)), lambda i: F.substr(word, i, F.lit(1)))
-    return F.aggregate(F.sequence(F.lit(1), F.length(word)), letters, step)
+    def step(state: Column, _: Column) -> Column:
+        parts = state["parts"]
+        places = F.sequence(F.lit(1), F.greatest(F.size(parts) - 1, F.lit(1)))
+        pairs = F.transform(places, lambda i: F.struct(F.try_element_at(state["scores"], F.concat(F.get(parts, i - 1), F.get(parts, i))).alias("score"), F.negate(i).alias("at")))
+        merged = F.transform(F.array(F.array_max(pairs)), lambda best: join(parts, best))
+        return F.struct(state["scores"].alias("scores"), F.get(merged, F.lit(0)).alias("parts"))
+
+    start = F.struct(scores.alias("scores"), letters.alias("parts"))
+    return F.aggregate(F.sequence(F.lit(1), F.length(word)), start, step, lambda state: state["parts"])
 
 
 def encode_words(words: DataFrame, pieces: DataFrame, unigram: bool = False) -> DataFrame:
@@ -193,7 +201,9 @@ class _Dictionary(dict):
 def word_dictionary(docs: DataFrame, pieces: Pieces, text: str = "text", size: int = DICTIONARY) -> dict[str, bytes]:
     """The ``size`` most frequent words of the texts with their piece ids, through the lattice."""
     words = word_counts(docs, pieces, text).where(F.length("word") <= MAX_WORD)
-    top = words.orderBy(F.desc("n"), "word").limit(size).select("word").repartition("word")
+    # The words are few bytes but much work, so their number of tasks is given and not left to their size.
+    tasks = 4 * docs.sparkSession.sparkContext.defaultParallelism
+    top = words.orderBy(F.desc("n"), "word").limit(size).select("word").repartition(tasks, "word")
     found = encode_words(top, piece_table(docs.sparkSession, pieces)).toArrow()
     return {word: pieces.spell(symbols) for word, symbols in zip(found["word"].to_pylist(), found["pieces"].to_pylist())}
 
