@@ -49,6 +49,26 @@ class Pieces:
 
     def merge(self, word: str) -> list[str]:
         """Join the best-scoring neighbours of a word until none forms a piece; the leftmost of equals first."""
+        if len(word) > MAX_WORD:
+            return self._merge_long(word)
+        parts, none = list(word), float("-inf")
+        score = self.scores.get
+        joins = [score(a + b, none) for a, b in zip(parts, parts[1:])]
+        while joins:
+            best = max(joins)
+            if best == none:
+                break
+            i = joins.index(best)
+            parts[i : i + 2] = [parts[i] + parts[i + 1]]
+            del joins[i]
+            if i:
+                joins[i - 1] = score(parts[i - 1] + parts[i], none)
+            if i < len(joins):
+                joins[i] = score(parts[i] + parts[i + 1], none)
+        return parts
+
+    def _merge_long(self, word: str) -> list[str]:
+        """The same with a heap of candidates, for texts without spaces."""
         parts: list[str] = list(word)
         after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
         heap: list[tuple[float, int, str]] = []
