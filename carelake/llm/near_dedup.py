@@ -94,6 +94,11 @@ def _similar_sizes(n: Column | str, m: Column | str, percent: int) -> Column:
     return F.lit(100) * F.least(n, m) >= F.lit(percent) * F.greatest(n, m)
 
 
+def _can_reach(common: Column, n: Column, m: Column, percent: int) -> Column:
+    """Whether sets of n and m shingles that share at most ``common`` can reach the similarity."""
+    return F.lit(100) * common >= F.lit(percent) * (n + m - common)
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 5, percent: int = 85) -> DataFrame:
     """Per document: ``doc_id, n_shingles, component_id, kept``.
 
@@ -105,12 +110,12 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     The steps keep large groups of copies linear:
 
     1. Documents with equal sets are one from here on.
-    2. In every bucket of the key join, each document is compared with one other only, the bucket's
-       lowest id. Across 35 keys that links most of a group.
-    3. A document can only have further links if enough of its shingles occur in other candidates.
-       Documents with too many shingles of their own are settled.
+    2. A document can only have links if enough of its shingles occur in other candidates of the key
+       join. Documents with too many shingles of their own are settled.
+    3. In every bucket of the key join, each document is compared with one other only, the one with
+       the fewest shingles of its own: among edited copies of a text, the one most like all others.
     4. In buckets that still hold several components, the documents outside the bucket's largest
-       component are compared with all others of the bucket.
+       component are compared with all others of the bucket that they can still reach by those counts.
     """
     sketches = stored(sketch(docs, doc_id, text, words), "sketches")
     filled = sketches.where("digest is not null and doc_id is not null")
@@ -118,8 +123,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     unique = stored(unique.select("rep", "n_shingles", "keys", "digest"), "unique-sets")
 
     keys = unique.select("rep", F.col("n_shingles").alias("n"), F.explode("keys").alias("key"))
-    lowest = keys.groupBy("key").agg(F.min(F.struct("rep", "n")).alias("low"), F.count("*").alias("size")).where("size > 1")
-    buckets = stored(keys.join(lowest, "key").select("key", "rep", "n", "low"), "buckets")
+    shared = keys.groupBy("key").count().where("count > 1").select("key")
+    buckets = stored(keys.join(shared, "key").select("key", "rep", "n"), "buckets")
 
     wanted = buckets.select("rep").distinct()
     sets = docs.join(wanted, docs[doc_id] == wanted["rep"], "left_semi")
@@ -129,23 +134,31 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     held = sets.select("doc_id", F.explode("shingles").alias("s"))
     own = held.groupBy("s").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n")).where("n = 1").groupBy("doc_id").agg(F.count("*").alias("own"))
     sizes = sets.select("doc_id", F.size("shingles").alias("n"))
-    # Sharing at most n - own of its shingles, a document stays below the similarity to every other.
-    open_ = sizes.join(own, "doc_id", "left").where(F.lit(100) * (F.col("n") - F.coalesce("own", F.lit(0))) >= F.lit(percent) * F.col("n"))
-    buckets = stored(buckets.join(open_.select(F.col("doc_id").alias("rep")), "rep", "left_semi"), "open-buckets")
+    # A document shares at most ``common`` shingles with any other.
+    common = (F.col("n") - F.coalesce("own", F.lit(0))).alias("common")
+    open_ = sizes.join(own, "doc_id", "left").select(F.col("doc_id").alias("rep"), "n", common)
+    open_ = open_.where(F.lit(100) * F.col("common") >= F.lit(percent) * F.col("n")).select("rep", "common").distinct()
+    buckets = stored(buckets.join(open_, "rep"), "open-buckets")
 
     near = _similar_sizes("n", "m", percent)
-    first = buckets.groupBy("key").agg(F.min(F.struct("rep", "n")).alias("low"))
-    first = buckets.drop("low").join(first, "key").select(F.col("low.rep").alias("a"), F.col("rep").alias("b"), "n", F.col("low.n").alias("m"))
+    first = buckets.groupBy("key").agg(F.min(F.struct((F.col("n") - F.col("common")).alias("own"), "rep", "n")).alias("low"))
+    first = buckets.join(first, "key").select(F.least("low.rep", "rep").alias("a"), F.greatest("low.rep", "rep").alias("b"), "n", F.col("low.n").alias("m"))
     links = stored(_confirmed(first.where((F.col("a") < F.col("b")) & near).select("a", "b").distinct(), sets, percent), "confirmed")
 
     group = components(links).withColumnRenamed("id", "rep")
-    placed = buckets.select("key", "rep", "n").join(group, "rep", "left").select("key", "rep", "n", F.coalesce("component_id", "rep").alias("c"))
-    parts = placed.groupBy("key", "c").count()
-    largest = parts.groupBy("key").agg(F.max(F.struct("count", "c")).alias("top"), F.count("*").alias("parts")).where("parts > 1")
-    split = stored(placed.join(largest.select("key", F.col("top.c").alias("top")), "key"), "split-buckets")
-    outside = split.where("c <> top").select("key", F.col("rep").alias("a"), "n", F.col("c").alias("ca"))
-    others = split.select("key", F.col("rep").alias("b"), F.col("n").alias("m"), F.col("c").alias("cb"), "top")
-    rest = outside.join(others, "key").where((F.col("ca") != F.col("cb")) & near & ((F.col("a") < F.col("b")) | (F.col("cb") == F.col("top"))))
+    placed = buckets.join(group, "rep", "left").select("key", "rep", "n", "common", F.coalesce("component_id", "rep").alias("c"))
+    parts = placed.groupBy("key", "c").agg(F.count("*").alias("count"), F.min("n").alias("least"))
+    largest = parts.groupBy("key").agg(F.max(F.struct("count", "c")).alias("top"), F.count("*").alias("parts"), F.min("least").alias("least"))
+    largest = largest.where("parts > 1").select("key", F.col("top.c").alias("top"), "least")
+    # Too many shingles of its own rule a document out against everything of the bucket's sizes.
+    split = placed.join(largest, "key").where(_can_reach(F.col("common"), F.col("n"), F.greatest("least", F.col("n") * percent / 100), percent))
+    split = stored(split.join(unique.select("rep", "keys"), "rep"), "split-buckets")
+    outside = split.where("c <> top").select("key", F.col("rep").alias("a"), "n", F.col("c").alias("ca"), F.col("common").alias("x"), F.col("keys").alias("kx"))
+    others = split.select("key", F.col("rep").alias("b"), F.col("n").alias("m"), F.col("c").alias("cb"), "top", F.col("common").alias("y"), F.col("keys").alias("ky"))
+    reach = near & _can_reach(F.least("x", "y"), F.col("n"), F.col("m"), percent)
+    reach &= (F.col("ca") != F.col("cb")) & ((F.col("a") < F.col("b")) | (F.col("cb") == F.col("top")))
+    # Of the buckets that two documents share, only the first reports them.
+    rest = outside.join(others, "key").where(reach & (F.array_min(F.array_intersect("kx", "ky")) == F.col("key")))
     rest = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     more = _confirmed(rest, sets, percent)
 
