@@ -79,15 +79,16 @@ def key_hashes(key: Column | str) -> tuple[Column, Column]:
     return F.xxhash64(key), F.xxhash64(key, F.lit(1))
 
 
-def _level(keys: DataFrame, count: int, rate: float, max_bytes: int) -> tuple[int, int, np.ndarray]:
+def _level(keys: DataFrame, count: int, rate: float, depth: int, max_bytes: int) -> tuple[int, int, np.ndarray]:
     hashes = max(1, round(np.log2(1 / rate)))
-    bits = int(max(64, np.ceil(count * hashes / np.log(2) / 64) * 64))
+    # Every level has another odd size, so keys that share their places in one part in the next.
+    bits = max(64, int(np.ceil(count * hashes / np.log(2)))) // 2 * 2 + 2 * depth + 1
     if bits // 8 > max_bytes:
         raise ValueError(f"the filter for {count} keys takes {bits // 8} bytes, above {max_bytes}: split the list by a hash of the key, and filter once for each part")
     place = F.explode(F.transform(F.sequence(F.lit(0), F.lit(hashes - 1)), lambda i: F.pmod(F.pmod("first", F.lit(bits)) + i * F.pmod("second", F.lit(bits)), F.lit(bits))))
     bit = keys.select(place.alias("place"))
     rows = bit.groupBy(F.shiftright("place", 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(place & 63 as int))")).alias("bits")).toArrow().to_pandas()
-    words = np.zeros(bits // 64, np.int64)
+    words = np.zeros(bits // 64 + 1, np.int64)
     words[rows["word"]] = rows["bits"]
     return bits, hashes, words
 
@@ -111,7 +112,7 @@ def build_cascade(keys: DataFrame, key: str = "key", listed: str = "listed", max
             raise ValueError("two different keys share both hashes")
         # The first filter lets through about as many unlisted keys as there are listed ones.
         rate = min(0.5, max(1e-6, count / max(others, 1) * 0.7)) if not levels else 0.5
-        levels.append(_level(one.where(F.col("listed") == inside), count, rate, max_bytes))
+        levels.append(_level(one.where(F.col("listed") == inside), count, rate, len(levels), max_bytes))
         test = _tester(one, levels[-1])
         # Only keys that passed every filter so far can still be told apart wrongly.
         one = stored(one.where((F.col("listed") == inside) | test("first", "second")), "filter-keys")
