@@ -4,22 +4,14 @@ Exact quantiles
 ---------------
 Spark's ``percentile`` keeps every distinct value of a group in one buffer, so an ungrouped
 percentile over a large, high-cardinality column finishes in a single task. ``exact_quantiles``
-instead narrows down on each wanted rank by range refinement:
+instead looks the wanted ranks up in a distributed running count:
 
-1. one job counts rows per distinct value (cached) and fetches at most ``collect_limit + 1`` of
-   those counts; when all of them fit, they settle every quantile directly. Otherwise a summary
-   gives rows, distinct values, ``min`` and ``max`` per column;
-2. each wanted rank starts with the range ``[min, max]``; a pass splits every open range into
-   ``buckets`` equal-width buckets and counts rows, minimum and maximum per bucket (a partial
-   aggregate; only ``buckets`` rows per range reach the driver);
-3. the bucket holding the rank becomes the new range (tightened to its own min and max);
-4. a range whose row count is at most ``collect_limit`` is finished by counting its distinct
-   values, which are then few enough to return.
+1. rows are counted per distinct value and sorted by column and value over all partitions;
+2. each partition's total tells how many rows stand before the next one, so a running sum within
+   partitions gives the ranks every value covers;
+3. only the values at the wanted ranks, two per quantile at most, reach the driver.
 
-The driver never holds more than ``collect_limit`` value counts or ``buckets`` rows per range.
-
-The number of passes depends on the spread of the values, not on the row count; typical columns
-finish in two or three passes over the cached value counts. Quantiles interpolate linearly
+The same steps serve every size and every value, infinities included. Quantiles interpolate linearly
 between the neighbouring order statistics: ``v[floor(h)] + (v[ceil(h)] - v[floor(h)]) * frac(h)``
 with ``h = p * (n - 1)``.
 
@@ -36,16 +28,12 @@ import math
 from collections import defaultdict
 from typing import Any
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carelake.functions.expressions import col, nan_to_null
-
-DEFAULT_BUCKETS = 1024
-DEFAULT_COLLECT_LIMIT = 50_000
-_MAX_PASSES = 256
+from carelake.session import shared_dir
 
 
 def long_doubles(df: DataFrame, columns: list[str], offset: int = 0) -> DataFrame:
@@ -70,20 +58,10 @@ def long_doubles(df: DataFrame, columns: list[str], offset: int = 0) -> DataFram
     )
 
 
-def _bucket_of(lo: F.Column, hi: F.Column, buckets: int) -> F.Column:
-    """Equal-width bucket index in ``[0, buckets)``; halves avoid overflow on huge ranges."""
-    v = F.col("value")
-    frac = F.try_divide(v * F.lit(0.5) - lo * F.lit(0.5), hi * F.lit(0.5) - lo * F.lit(0.5))
-    idx = F.floor(F.coalesce(frac, F.lit(0.0)) * F.lit(float(buckets))).cast("int")
-    return F.least(F.greatest(idx, F.lit(0)), F.lit(buckets - 1))
-
-
 def exact_quantiles(
     df: DataFrame,
     columns: list[str],
     probs: list[float],
-    buckets: int = DEFAULT_BUCKETS,
-    collect_limit: int = DEFAULT_COLLECT_LIMIT,
 ) -> dict[str, list[float | None]]:
     """Exact, linearly interpolated quantiles of each column at each probability.
 
@@ -92,15 +70,13 @@ def exact_quantiles(
     """
     if not columns or not probs:
         return {c: [None] * len(probs) for c in columns}
-    by_id = quantiles_of_values(long_doubles(df, columns), len(columns), probs, buckets, collect_limit)
+    by_id = quantiles_of_values(long_doubles(df, columns), len(columns), probs)
     return {c: by_id[i] for i, c in enumerate(columns)}
 
 
 def multi_table_quantiles(
     tables: dict[str, tuple[DataFrame, list[str]]],
     probs: list[float],
-    buckets: int = DEFAULT_BUCKETS,
-    collect_limit: int = DEFAULT_COLLECT_LIMIT,
 ) -> dict[str, dict[str, list[float | None]]]:
     """Exact quantiles of columns of several tables, computed together in the same few jobs."""
     parts, ids, offset = [], [], 0
@@ -115,7 +91,7 @@ def multi_table_quantiles(
     values = parts[0]
     for p in parts[1:]:
         values = values.unionByName(p)
-    by_id = quantiles_of_values(values, offset, probs, buckets, collect_limit)
+    by_id = quantiles_of_values(values, offset, probs)
     for i, (name, c) in enumerate(ids):
         out[name][c] = by_id[i]
     return out
@@ -125,177 +101,46 @@ def quantiles_of_values(
     values: DataFrame,
     n_columns: int,
     probs: list[float],
-    buckets: int = DEFAULT_BUCKETS,
-    collect_limit: int = DEFAULT_COLLECT_LIMIT,
 ) -> dict[int, list[float | None]]:
     """Exact quantiles per ``cid`` of a long ``(cid, value)`` table of non-NULL doubles."""
     columns = list(range(n_columns))
     result: dict = {c: [None] * len(probs) for c in columns}
     if not columns or not probs:
         return result
-    spark = values.sparkSession
-    # Rows per distinct value, cached: every later pass reads these counts, not the rows.
-    counted = (
-        values
-        .groupBy("cid", "value")
-        .agg(F.count(F.lit(1)).alias("c"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    try:
-        # At most collect_limit + 1 value counts reach the driver; when they are all there, they
-        # settle every quantile and no further pass is needed.
-        head = counted.limit(collect_limit + 1).collect()
-        if len(head) <= collect_limit:
-            by_col: dict[int, list[tuple[float, int]]] = defaultdict(list)
-            for r in head:
-                by_col[r.cid].append((r.value, r.c))
-            for i, c in enumerate(columns):
-                result[c] = _quantiles_from_counts(sorted(by_col.get(i, [])), probs)
-            return result
-        stats = counted.groupBy("cid").agg(
-            F.sum("c").alias("n"),
-            F.count(F.lit(1)).alias("d"),
-            F.min("value").alias("lo"),
-            F.max("value").alias("hi"),
-        ).collect()
-        found = _refine(spark, counted, stats, probs, buckets, collect_limit)
-    finally:
-        counted.unpersist()
-
-    sizes = {r.cid: r.n for r in stats}
-    for i, c in enumerate(columns):
-        n = sizes.get(i, 0)
-        if not n:
+    found = {(r.cid, r.rank): r for r in _values_at_ranks(values, probs).collect()}
+    sizes = {cid: r.n for (cid, _), r in found.items()}
+    for i in columns:
+        if i not in sizes:
             continue
         qs = []
         for p in probs:
-            h = p * (n - 1)
-            lo_v = found[(i, int(math.floor(h)))]
-            hi_v = found[(i, int(math.ceil(h)))]
-            frac = h - math.floor(h)
-            qs.append(lo_v if frac == 0 or lo_v == hi_v else lo_v + (hi_v - lo_v) * frac)
-        result[c] = qs
+            h = p * (sizes[i] - 1)
+            lo, hi = (found[(i, k)].value for k in (math.floor(h), math.ceil(h)))
+            qs.append(lo if lo == hi else lo + (hi - lo) * (h - math.floor(h)))
+        result[i] = qs
     return result
 
 
-def _refine(spark, counted: DataFrame, stats, probs, buckets: int, collect_limit: int) -> dict:
-    """Values at the wanted ranks by range refinement over cached ``(cid, value, c)`` counts."""
-    # Open searches: (cid, rank) -> [lo, hi, rows_below_lo, distinct_values_in_range]
-    pending: dict[tuple[int, int], list] = {}
-    found: dict[tuple[int, int], float] = {}
-    for row in stats:
-        for p in probs:
-            h = p * (row.n - 1)
-            for k in {int(math.floor(h)), int(math.ceil(h))}:
-                pending[(row.cid, k)] = [row.lo, row.hi, 0, row.d]
-    range_schema = T.StructType(
-        [
-            T.StructField("rid", T.IntegerType(), False),
-            T.StructField("cid", T.IntegerType(), False),
-            T.StructField("lo", T.DoubleType(), False),
-            T.StructField("hi", T.DoubleType(), False),
-        ]
+def _values_at_ranks(values: DataFrame, probs: list[float]) -> DataFrame:
+    """``(cid, n, rank, value)`` at the ranks next to each probability; ``n`` is the column's row count."""
+    counted = values.groupBy("cid", "value").agg(F.count(F.lit(1)).alias("c"))
+    shared_dir(values.sparkSession)
+    # Written once, so that every later step sees the same partitions.
+    placed = counted.repartitionByRange("cid", "value").withColumn("part", F.spark_partition_id()).checkpoint()
+    column = Window.partitionBy("cid")
+    parts = placed.groupBy("cid", "part").agg(F.sum("c").alias("size"))
+    parts = parts.select(
+        "cid",
+        "part",
+        (F.sum("size").over(column.orderBy("part")) - F.col("size")).alias("before"),
+        F.sum("size").over(column).alias("n"),
     )
-    passes = 0
-    while pending:
-        passes += 1
-        for key, (lo, hi, _, _) in list(pending.items()):
-            if lo == hi:
-                found[key] = lo
-                del pending[key]
-        if not pending:
-            break
-        if passes > _MAX_PASSES:
-            raise RuntimeError("exact quantile search did not converge; use approx_quantiles")
-        # Searches on the same column and range share one scan.
-        ranges: dict[tuple[int, float, float], list[tuple[int, int]]] = defaultdict(list)
-        for key, (lo, hi, _, _) in pending.items():
-            ranges[(key[0], lo, hi)].append(key)
-        small, large = [], []
-        budget = collect_limit
-        for rid, (rng, keys) in enumerate(ranges.items()):
-            distinct = pending[keys[0]][3]
-            if distinct <= budget:
-                budget -= distinct
-                small.append((rid, rng, keys))
-            else:
-                large.append((rid, rng, keys))
-        table = spark.createDataFrame(
-            [(rid, cid, lo, hi) for rid, (cid, lo, hi), _ in small + large], range_schema
-        )
-        # The range table holds at most a few rows per column and wanted rank: a safe broadcast.
-        in_range = counted.join(F.broadcast(table), "cid").where(
-            (F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi"))
-        )
-        small_ids = [rid for rid, _, _ in small]
-        if small:
-            # Ranges small enough to fetch whole: at most collect_limit distinct values in total.
-            by_range: dict[int, list[tuple[float, int]]] = defaultdict(list)
-            for r in in_range.where(F.col("rid").isin(*small_ids)).select("rid", "value", "c").collect():
-                by_range[r.rid].append((r.value, r.c))
-            for rid, _, keys in small:
-                ordered = sorted(by_range[rid])
-                for key in keys:
-                    target = key[1] - pending[key][2]
-                    seen = 0
-                    for v, c in ordered:
-                        seen += c
-                        if seen > target:
-                            found[key] = v
-                            break
-                    del pending[key]
-        if large:
-            large_ids = [rid for rid, _, _ in large]
-            rows = (
-                in_range.where(F.col("rid").isin(*large_ids))
-                .withColumn("b", _bucket_of(F.col("lo"), F.col("hi"), buckets))
-                .groupBy("rid", "b")
-                .agg(
-                    F.sum("c").alias("c"),
-                    F.count(F.lit(1)).alias("d"),
-                    F.min("value").alias("bmin"),
-                    F.max("value").alias("bmax"),
-                )
-                .collect()
-            )
-            by_bucket: dict[int, list] = defaultdict(list)
-            for r in rows:
-                by_bucket[r.rid].append((r.b, r.c, r.d, r.bmin, r.bmax))
-            for rid, _, keys in large:
-                ordered = sorted(by_bucket[rid])
-                for key in keys:
-                    state = pending[key]
-                    target = key[1] - state[2]
-                    below = 0
-                    for _, c, d, bmin, bmax in ordered:
-                        if below + c > target:
-                            pending[key] = [bmin, bmax, state[2] + below, d]
-                            break
-                        below += c
-    return found
-
-
-def _quantiles_from_counts(ordered: list[tuple[float, int]], probs: list[float]) -> list[float | None]:
-    """Interpolated quantiles from sorted ``(value, count)`` pairs of one column."""
-    n = sum(c for _, c in ordered)
-    if n == 0:
-        return [None] * len(probs)
-
-    def at(rank: int) -> float:
-        seen = 0
-        for v, c in ordered:
-            seen += c
-            if seen > rank:
-                return v
-        return ordered[-1][0]
-
-    out = []
-    for p in probs:
-        h = p * (n - 1)
-        lo_v, hi_v = at(int(math.floor(h))), at(int(math.ceil(h)))
-        frac = h - math.floor(h)
-        out.append(lo_v if frac == 0 or lo_v == hi_v else lo_v + (hi_v - lo_v) * frac)
-    return out
+    running = F.sum("c").over(Window.partitionBy("cid", "part").orderBy("value"))
+    ranked = placed.join(parts, ["cid", "part"]).withColumn("end", F.col("before") + running)
+    places = [F.lit(p) * (F.col("n") - F.lit(1)) for p in probs]
+    wanted = F.array_distinct(F.array(*[f(h) for h in places for f in (F.floor, F.ceil)]))
+    here = F.filter(wanted, lambda r: (r >= F.col("end") - F.col("c")) & (r < F.col("end")))
+    return ranked.select("cid", "n", F.explode(here).alias("rank"), "value")
 
 
 def exact_medians(df: DataFrame, columns: list[str]) -> dict[str, float | None]:

@@ -37,10 +37,9 @@ values_strategy = st.lists(
 
 @settings(max_examples=25, deadline=None)
 @given(values=values_strategy)
-def test_exact_quantiles_match_brute_force_with_refinement(spark, values):
+def test_exact_quantiles_match_brute_force(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "x double")
-    # Tiny buckets and collect limit force several refinement passes.
-    got = exact_quantiles(df, ["x"], [0.25, 0.5, 0.75], buckets=4, collect_limit=3)["x"]
+    got = exact_quantiles(df, ["x"], [0.25, 0.5, 0.75])["x"]
     for p, q in zip([0.25, 0.5, 0.75], got):
         expected = brute_quantile(values, p)
         if expected is None:
@@ -53,7 +52,7 @@ def test_exact_quantiles_skewed_and_wide_range(spark):
     rows = [(0.0,)] * 300 + [(1e-300,), (5e-300,), (1e300,), (-1e300,)] + [(float(i),) for i in range(50)]
     df = spark.createDataFrame(rows, "x double")
     vals = [r[0] for r in rows]
-    got = exact_quantiles(df, ["x"], [0.01, 0.25, 0.5, 0.99], buckets=8, collect_limit=2)["x"]
+    got = exact_quantiles(df, ["x"], [0.01, 0.25, 0.5, 0.99])["x"]
     for p, q in zip([0.01, 0.25, 0.5, 0.99], got):
         assert q == pytest.approx(brute_quantile(vals, p))
 
@@ -113,3 +112,14 @@ def test_approx_quantiles_within_rank_error(spark):
     q = approx_quantiles(df, ["x"], [0.25, 0.5, 0.75], rel_error=0.001)["x"]
     for p, v in zip([0.25, 0.5, 0.75], q):
         assert abs(v - p * n) <= 0.001 * n + 1
+
+
+def test_exact_quantiles_with_infinities_over_several_partitions(spark):
+    inf = float("inf")
+    values = [-inf, inf, inf] + [float(i % 7001) for i in range(20_000)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = exact_quantiles(spark.createDataFrame([(v,) for v in values], "x double"), ["x"], [0.0, 0.25, 0.5, 0.75, 1.0])["x"]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert got == [-inf, *(brute_quantile(values, p) for p in (0.25, 0.5, 0.75)), inf]
