@@ -41,12 +41,15 @@ NULL_TOKENS = (
 )
 """Field texts read as missing values (the default null markers of common CSV readers)."""
 
-# One CSV record: runs of characters other than quotes and line ends, or quoted sections that
-# may hold anything, with a doubled quote standing for one quote. Possessive quantifiers keep
-# the Java regex engine from backtracking on long fields.
-_RECORD = '(?:[^"\\r\\n]++|"(?:[^"]++|"")*+")++'
-# One field: at the start of a record or after a comma, a quoted section or a run without commas.
-_FIELD = '(?<=^|,)(?:"(?:[^"]++|"")*+"|[^,"]*+)'
+# A quote opens a quoted section only at the start of a field; anywhere else it is text. Inside, a
+# doubled quote stands for one, and commas and line ends are text; a section never closed runs to the
+# end. Possessive quantifiers keep the Java regex engine from backtracking on long fields.
+_QUOTED = '"(?:[^"]++|"")*+(?:"|\\z)'
+_REST = "(?:[^,\r\n]++|\r(?!\n))*+"
+# One record: fields up to LF or CRLF, from the start of a line that is not blank.
+_RECORD = f"(?<![^\n])(?!\r?\n|\\z)(?:{_QUOTED})?+{_REST}(?:,(?:{_QUOTED})?+{_REST})*+"
+# One field: at the start of a record or after a comma.
+_FIELD = f"(?<=^|,)(?:{_QUOTED})?+[^,]*+"
 
 INTEGER_PATTERN = "^[+-]?[0-9]+$"
 DECIMAL_PATTERN = "^[+-]?(?:[0-9]+\\.?[0-9]*|\\.[0-9]+)(?:[eE][+-]?[0-9]+)?$|^[+-]?(?i:inf|infinity)$"
@@ -176,13 +179,20 @@ def csv_fields(files: DataFrame) -> DataFrame:
 
 
 def deduplicated_names(names: list[str]) -> list[str]:
-    """Header names with repeats renamed by position: the second ``State`` becomes ``State.1``."""
-    seen: dict[str, int] = {}
+    """Header names with repeats renamed by position: the second ``State`` becomes ``State.1``.
+
+    Names that differ only in case count as repeats, and a new name never takes one that the header has.
+    """
+    header = {n.lower() for n in names}
+    taken: set[str] = set()
     out = []
     for n in names:
-        k = seen.get(n, 0)
-        out.append(n if k == 0 else f"{n}.{k}")
-        seen[n] = k + 1
+        name, k = n, 0
+        while name.lower() in taken or (k and name.lower() in header):
+            k += 1
+            name = f"{n}.{k}"
+        taken.add(name.lower())
+        out.append(name)
     return out
 
 
@@ -237,3 +247,21 @@ def typed_value(value: F.Column, inferred_type: str) -> F.Column:
     if inferred_type == "string":
         return v
     return v.cast(inferred_type)
+
+
+def column_types(files: DataFrame, string_columns: tuple[str, ...] = (CCN_HEADER,)) -> DataFrame:
+    """:func:`infer_types` for every column of every listed file, also where a file has a header only.
+
+    A column without any field is typed like one without present values, with 0 missing.
+    """
+    header = F.posexplode(split_fields(F.element_at("records", 1))).alias("pos", "header_name")
+    headers = file_records(files).where(F.size("records") > F.lit(0)).select("file_id", header)
+    headers = headers.select("file_id", (F.col("pos") + F.lit(1)).cast("int").alias("column_index"), "header_name")
+    typed = infer_types(csv_fields(files), string_columns)
+    empty = F.when(F.col("header_name").isin(*string_columns), F.lit("string")).otherwise(F.lit("double"))
+    filled = {
+        "column_name": F.coalesce("column_name", "header_name"),
+        "inferred_type": F.coalesce("inferred_type", empty),
+        "missing": F.coalesce("missing", F.lit(0)),
+    }
+    return typed.join(headers, ["file_id", "column_index"], "full").withColumns(filled).select(*typed.columns)

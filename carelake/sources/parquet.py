@@ -53,6 +53,13 @@ def _versions(spark: SparkSession, path: str) -> list[tuple[int, str, bool]]:
     return sorted(out)
 
 
+def _plain_entries(spark: SparkSession, path: str) -> list[str]:
+    """Data files and folders at ``path`` that belong to no version."""
+    fs, jpath = _fs(spark, path)
+    found = [status.getPath() for status in fs.listStatus(jpath)]
+    return sorted(p.toString() for p in found if p.getName()[0] not in "_." and not _VERSION.match(p.getName()))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether anything is stored at ``path``."""
     fs, jpath = _fs(spark, path)
@@ -82,16 +89,19 @@ def empty_frame(spark: SparkSession) -> DataFrame:
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
     """The stored rows at ``path``; an empty table when nothing was ever stored there.
 
-    Only a missing path counts as "no history". A folder that exists but cannot be read (corrupt
-    or foreign files, no committed version, denied access) raises, so a later write can never
-    overwrite data it failed to read.
+    A missing path counts as "no history", and so does a folder that holds nothing but versions whose
+    write never finished. A folder that exists but cannot be read (corrupt or foreign files, denied
+    access) raises, so a later write can never overwrite data it failed to read.
     """
     if not exists(spark, path):
         return empty_frame(spark)
     versions = _versions(spark, path)
     target = current_version(spark, path)
     if target is None and versions:
-        raise RuntimeError(f"stored dataset at {path} has no committed version")
+        # Only a first write that was cut short leaves versions without a committed one. What else lies
+        # here is the plain table that this write was to take over.
+        plain = _plain_entries(spark, path)
+        return spark.read.option("basePath", path).option("mergeSchema", "true").parquet(*plain) if plain else empty_frame(spark)
     return spark.read.option("mergeSchema", "true").parquet(target or path)
 
 
@@ -118,10 +128,8 @@ def append_stored(df: DataFrame, path: str) -> str:
     spark = df.sparkSession
     target = current_version(spark, path)
     if target is None:
-        if exists(spark, path) and _versions(spark, path):
-            raise RuntimeError(f"stored dataset at {path} has no committed version")
-        if exists(spark, path):
-            raise RuntimeError(f"{path} holds an unversioned table; store it with replace_stored first")
-        return replace_stored(df, path)
+        history = read_stored(spark, path)
+        # A plain Parquet table from elsewhere becomes the first version, its own files untouched.
+        return replace_stored(history.unionByName(df, allowMissingColumns=True) if history.columns else df, path)
     df.write.mode("append").option("compression", COMPRESSION).parquet(target)
     return target

@@ -270,3 +270,49 @@ def test_hashed_history_comparison_gives_the_same_tables(spark, sf001, monkeypat
     assert [a.rows_added for a in second_plain] == [a.rows_added for a in second_hashed] == [0] * len(audits)
     for ds in ing.stored_datasets(audits):
         assert _stored(spark, plain, ds) == _stored(spark, hashed, ds), ds
+
+
+# Made-up text with quotes inside fields, a lone carriage return, blank lines and an unclosed quote.
+ODD_CSV = 'id,note\r\n1,the "big" one\r\n2,5" pipe\n\n3,a\rb\r\n"4","x ""y"", z\nnext"\r\n,\r\n5,"open, to the end\n'
+
+
+def _landing_file(spark, content, name="s.csv"):
+    when = dt.datetime(2024, 1, 1)
+    return spark.createDataFrame([(1, "d", name, len(content.encode()), when, content)], FILES_SCHEMA)
+
+
+def test_no_text_is_lost_at_quotes_and_carriage_returns(spark):
+    rows = L.csv_fields(_landing_file(spark, ODD_CSV)).orderBy("record_no", "column_index").collect()
+    values = [r.value for r in rows]
+    assert values[:10] == ["1", 'the "big" one', "2", '5" pipe', "3", "a\rb", "4", 'x "y", z\nnext', "", ""]
+    assert values[10:] == ["5", '"open, to the end\n']
+
+
+def test_repeated_names_stay_apart():
+    assert L.deduplicated_names(["a", "a.1", "a"]) == ["a", "a.1", "a.2"]
+    assert L.deduplicated_names(["State", "state", "STATE"]) == ["State", "state.1", "STATE.2"]
+    assert L.deduplicated_names(["x", "x", "y"]) == ["x", "x.1", "y"]
+
+
+def test_header_only_file_has_types(spark):
+    files = _landing_file(spark, "CMS Certification Number (CCN),Beds\n")
+    found = L.column_types(files).orderBy("column_index").collect()
+    assert [(r.column_name, r.inferred_type, r.missing) for r in found] == [("CMS Certification Number (CCN)", "string", 0), ("Beds", "double", 0)]
+
+
+def test_a_cut_first_write_counts_as_never_stored(spark, tmp_path):
+    path = str(tmp_path / "cut")
+    os.makedirs(os.path.join(path, "version=000001", "_temporary"))
+    batch = spark.createDataFrame([(1, "a"), (1, "a")], "k long, v string")
+    assert ing.merge_into_stored(batch, path) == 1
+    assert [tuple(r) for r in read_stored(spark, path).collect()] == [(1, "a")]
+
+
+def test_a_plain_parquet_table_is_continued(spark, tmp_path):
+    path = str(tmp_path / "plain")
+    spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string").write.parquet(path)
+    # A take-over that was cut short must not hide the old rows.
+    os.makedirs(os.path.join(path, "version=000001"))
+    batch = spark.createDataFrame([(2, "b"), (3, "c")], "k long, v string")
+    assert ing.merge_into_stored(batch, path) == 1
+    assert sorted(tuple(r) for r in read_stored(spark, path).collect()) == [(1, "a"), (2, "b"), (3, "c")]
