@@ -42,7 +42,9 @@ def risk_alerts_stream(
 
     Processes what has arrived (``availableNow``) and returns; progress is kept in ``checkpoint``.
     """
-    rows = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    # Files far older than the newest one count too: by default the source would skip them.
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    rows = spark.readStream.schema(schema).options(**options).parquet(source)
     query = (
         alerts(rows)
         .writeStream.format("parquet")

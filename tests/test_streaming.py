@@ -79,3 +79,17 @@ def test_alert_stream_is_exactly_once_across_restart(spark, tmp_path):
     want = sorted(map(tuple, alerts(arrived).collect()))
     assert got == want
     assert ("B", "over_capacity", 1.2) in got and ("E", "low_staffing", None) not in got
+
+
+def test_alerts_of_files_much_older_than_the_newest(spark, tmp_path):
+    # Made-up facility rows in two files written 100 days apart; the older one arrives last.
+    df = spark.createDataFrame([("A", 3.0, 100, 90.0)], "ccn string, nurse_hours double, certified_beds long, residents_per_day double")
+    source, out, checkpoint = (str(tmp_path / name) for name in ("arrivals", "alerts", "progress"))
+    for _ in range(2):
+        before = set(os.listdir(source)) if os.path.exists(source) else set()
+        df.write.mode("append").parquet(source)
+        if before:
+            for name in set(os.listdir(source)) - before:
+                os.utime(os.path.join(source, name), (1_600_000_000, 1_600_000_000))
+        risk_alerts_stream(spark, source, out, checkpoint, df.schema)
+    assert read_alerts(spark, out).count() == 2
