@@ -17,15 +17,15 @@ with ``h = p * (n - 1)``.
 
 Modes
 -----
-``exact_modes`` counts ``(column, value)`` pairs (map-side combined, so a hot value costs one row
-per partition) and keeps, per column, the value with most rows, ties to the smallest value.
+``exact_modes`` counts 128-bit hashes of the values per column (map-side combined, so a hot value
+costs one small row per partition) and then looks up only the values with the highest count. Long
+texts are never grouped or sorted as keys.
 """
 
 from __future__ import annotations
 
 import datetime
 import math
-from collections import defaultdict
 from typing import Any
 
 from pyspark.sql import DataFrame, Window
@@ -176,42 +176,27 @@ def approx_quantiles(
 def exact_modes(df: DataFrame, columns: list[str]) -> dict[str, Any]:
     """Most frequent non-NULL value per column, ties to the smallest value; ``None`` if no values.
 
-    All columns are counted in one job. Values are grouped by their text form, which keeps the
-    order of text (code points), dates and timestamps (ISO form) and booleans (false first); the
-    winner is cast back to the column's type. Only one row per column reaches the driver.
+    Text order is by code points; false comes before true. A timestamp comes back in UTC, with its
+    zone, so that it means the same moment whatever the time zones of session and machine.
     """
-    out: dict[str, Any] = {c: None for c in columns}
-    fields = {f.name: f.dataType for f in df.schema.fields}
-    present = [(i, c) for i, c in enumerate(columns) if c in fields]
+    types = {f.name: f.dataType for f in df.schema.fields}
+    modes: dict[str, Any] = {c: None for c in columns}
+    present = [(i, c) for i, c in enumerate(columns) if c in types]
     if not present:
-        return out
-    entries = [F.struct(F.lit(i).alias("cid"), col(c).cast("string").alias("value")) for i, c in present]
-    counts = (
-        df.select(F.explode(F.array(*entries)).alias("kv"))
-        .select("kv.cid", "kv.value")
-        .where(F.col("value").isNotNull())
-        .groupBy("cid", "value")
-        .agg(F.count(F.lit(1)).alias("c"))
-    )
-    best = counts.groupBy("cid").agg(
-        F.min(F.struct((-F.col("c")).alias("neg"), F.col("value").alias("value"))).alias("m")
-    )
-    names = dict(present)
-    for r in best.collect():
-        c = names[r.cid]
-        text = r.m["value"]
-        out[c] = _from_text(text, fields[c])
-    return out
-
-
-def _from_text(text: str, data_type: T.DataType) -> Any:
-    """A value from its Spark text form, as a Python value of the column's type."""
-    if isinstance(data_type, T.StringType):
-        return text
-    if isinstance(data_type, T.BooleanType):
-        return text == "true"
-    if isinstance(data_type, T.DateType):
-        return datetime.date.fromisoformat(text)
-    if isinstance(data_type, T.TimestampType | T.TimestampNTZType):
-        return datetime.datetime.fromisoformat(text)
-    return text
+        return modes
+    entries = [F.when(col(c).isNotNull(), F.struct(F.lit(i).alias("cid"), *_value_hashes(col(c)))) for i, c in present]
+    hashes = df.select(F.explode(F.array_compact(F.array(*entries))).alias("e")).select("e.*")
+    shared_dir(df.sparkSession)
+    counts = hashes.groupBy("cid", "h1", "h2").agg(F.count(F.lit(1)).alias("c")).checkpoint()
+    for cid, most in counts.groupBy("cid").agg(F.max("c")).collect():
+        c = columns[cid]
+        winners = counts.where((F.col("cid") == cid) & (F.col("c") == most))
+        values = df.select(col(c).alias("value"), *_value_hashes(col(c))).where("value is not null")
+        value = values.join(winners, ["h1", "h2"], "left_semi").select("value").orderBy("value").first()[0]
+        modes[c] = value.astimezone(datetime.UTC) if isinstance(types[c], T.TimestampType) else value
+    return modes
+
+
+def _value_hashes(value: F.Column) -> list[F.Column]:
+    """Two 64-bit hashes with different seeds, which together stand for the value."""
+    return [F.xxhash64(value).alias("h1"), F.xxhash64(F.lit(1), value).alias("h2")]

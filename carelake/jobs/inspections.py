@@ -43,3 +43,17 @@ def quality_measure_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def citation_resend_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Citations delivered again later, per facility, with the longest delay."""
     return ins.citation_resend_report(read_table(spark, data_dir, "health_citations"))
+
+
+def recurring_deficiencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deficiencies cited again at the same facility, whether they returned after correction or got worse."""
+    return ins.recurring_deficiencies(read_table(spark, data_dir, "health_citations"))
+
+
+def facility_star_rating_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overall ratings that disagree with staffing, readmission and harm-level citations."""
+    return ins.facility_star_rating_check(
+        read_table(spark, data_dir, "providers"),
+        read_table(spark, data_dir, "vbp_performance"),
+        read_table(spark, data_dir, "health_citations"),
+    )

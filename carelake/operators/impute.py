@@ -6,6 +6,7 @@ literals, so the filling itself is a single narrow projection with no join or sh
 
 from __future__ import annotations
 
+import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -25,6 +26,11 @@ def _replace(df: DataFrame, exprs: dict[str, F.Column]) -> DataFrame:
     return df.select(*[exprs[c].alias(c) if c in exprs else col(c) for c in df.columns])
 
 
+def _literal(value: Any, data_type: T.DataType) -> F.Column:
+    """The value in the column's type; timestamps go by ISO text, which no local time zone shifts."""
+    return F.lit(value.isoformat() if isinstance(value, datetime.datetime) else value).cast(data_type)
+
+
 def fill_values(df: DataFrame, values: dict[str, Any], as_double: tuple[str, ...] = ()) -> DataFrame:
     """Replace NULL (and NaN) in each column by the given value; ``as_double`` columns become double."""
     types = {f.name: f.dataType for f in df.schema.fields}
@@ -35,7 +41,7 @@ def fill_values(df: DataFrame, values: dict[str, Any], as_double: tuple[str, ...
             exprs[c] = current if v is None else F.coalesce(current, F.lit(float(v)))
         else:
             current = nan_to_null(col(c), types[c])
-            exprs[c] = current if v is None else F.coalesce(current, F.lit(v).cast(types[c]))
+            exprs[c] = current if v is None else F.coalesce(current, _literal(v, types[c]))
     return _replace(df, exprs)
 
 

@@ -1,8 +1,10 @@
 -- One row per facility: staffing, utilization, readmission, penalties, citations and risk signals.
 WITH prov AS (
-  SELECT ccn, MIN(provider_name) AS provider_name, MIN(state) AS state, AVG(nurse_hours) AS nurse_hours,
-         SUM(residents_per_day) / NULLIF(CAST(SUM(certified_beds) AS DOUBLE), 0) AS bed_utilization
-  FROM providers GROUP BY ccn
+  SELECT ccn, ARG_MIN(provider_name, (provider_name, state)) AS provider_name,
+         ARG_MIN(state, (provider_name, state)) AS state, AVG(nurse_hours) AS nurse_hours,
+         SUM(residents_per_day) FILTER (WHERE certified_beds IS NOT NULL)
+           / NULLIF(CAST(SUM(certified_beds) FILTER (WHERE residents_per_day IS NOT NULL) AS DOUBLE), 0) AS bed_utilization
+  FROM (SELECT DISTINCT * FROM providers) GROUP BY ccn
 ), rates AS (
   SELECT ccn, AVG(readmission_rate) AS readmission_rate FROM vbp_performance GROUP BY ccn
 ), pens AS (

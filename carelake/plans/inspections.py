@@ -7,10 +7,11 @@ was delivered. Scope/severity letters G to L mark actual harm or immediate jeopa
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from carelake.functions.expressions import col, safe_ratio
+from carelake.functions.expressions import col, nan_to_null, safe_ratio
 
 SEVERE_LETTERS = ("G", "H", "I", "J", "K", "L")
 """Scope/severity letters of deficiencies with actual harm or immediate jeopardy."""
@@ -91,13 +92,22 @@ def facility_risk_profile(
     Every table is first reduced to one row per ``ccn`` (partial aggregates, so a facility with
     thousands of rows costs one row per partition), and only these per-facility rows are joined,
     so repeated ids never multiply rows. ``risk_signals`` counts low staffing, high readmission and
-    any harm-level citation (0 to 3); a missing measure raises no signal.
+    any harm-level citation (0 to 3); a missing measure raises no signal. Exact repeated facility rows
+    count once, utilization covers rows with both beds and residents, and name and state come from
+    the same row.
     """
-    prov = providers.groupBy(F.col("ccn").cast("string").alias("ccn")).agg(
-        F.min("provider_name").alias("provider_name"),
-        F.min("state").alias("state"),
-        F.avg("nurse_hours").alias("nurse_hours"),
-        safe_ratio(F.sum("residents_per_day"), F.sum("certified_beds")).alias("bed_utilization"),
+    used = F.col("residents_per_day").isNotNull() & F.col("certified_beds").isNotNull()
+    prov = (
+        providers.distinct()
+        .groupBy(F.col("ccn").cast("string").alias("ccn"))
+        .agg(
+            F.min(F.struct("provider_name", "state")).alias("_named"),
+            F.avg("nurse_hours").alias("nurse_hours"),
+            safe_ratio(
+                F.sum(F.when(used, F.col("residents_per_day"))), F.sum(F.when(used, F.col("certified_beds")))
+            ).alias("bed_utilization"),
+        )
+        .select("ccn", "_named.*", "nurse_hours", "bed_utilization")
     )
     rates = vbp.groupBy(F.col("ccn").cast("string").alias("ccn")).agg(
         F.avg("readmission_rate").alias("readmission_rate")
@@ -162,3 +172,77 @@ def citation_resend_report(citations: DataFrame) -> DataFrame:
         F.sum(F.col("_arrivals") - F.lit(1)).alias("extra_arrivals"),
         F.max(F.datediff(F.to_date("_last"), F.to_date("_first"))).alias("max_delay_days"),
     )
+
+
+def recurring_deficiencies(citations: DataFrame) -> DataFrame:
+    """Deficiencies a facility was cited for on two or more survey dates, and how they came back.
+
+    ``returns`` counts the survey dates on which the deficiency was found again after an earlier
+    citation of it had been reported as corrected. ``worsened`` compares the gravest scope/severity
+    letter of the last survey with that of the first. Repeated and re-sent rows change nothing.
+    """
+    key = ["ccn", "deficiency_prefix", "deficiency_tag"]
+    # Letters are compared by code, so that the aggregates keep fixed-size buffers and need no sort.
+    surveys = citations.where("survey_date is not null").groupBy(*key, "survey_date").agg(
+        F.max(F.ascii("scope_severity")).alias("severity"), F.min("correction_date").alias("corrected")
+    )
+    earlier = Window.partitionBy(*key).orderBy("survey_date").rowsBetween(Window.unboundedPreceding, -1)
+    found = surveys.withColumn("back", F.min("corrected").over(earlier) < F.col("survey_date"))
+    summary = found.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("surveys"),
+        F.min("survey_date").alias("first_survey"),
+        F.max("survey_date").alias("last_survey"),
+        F.count_if("back").alias("returns"),
+        F.char(F.max("severity")).alias("worst_severity"),
+        F.coalesce(F.max_by("severity", "survey_date") > F.min_by("severity", "survey_date"), F.lit(False)).alias("worsened"),
+    )
+    return summary.where("surveys > 1")
+
+
+def facility_star_rating_check(
+    providers: DataFrame,
+    vbp: DataFrame,
+    citations: DataFrame,
+    max_hours: float = 3.5,
+    high_rate: float = 0.22,
+    high_rating: int = 4,
+    low_rating: int = 2,
+    many_signals: int = 2,
+) -> DataFrame:
+    """Per facility: its stored overall rating beside its measures, and whether the two disagree.
+
+    Rating and hours are the smallest present values among the facility's latest rows; the
+    readmission rate is its highest. ``signals`` counts low staffing, high readmission and any
+    harm-level citation. A facility is ``rated above measures`` with a high rating in spite of
+    ``many_signals``, ``rated below measures`` with a low rating, both measures present and no signal,
+    and ``unrated`` without a rating. Repeated rows change nothing.
+    """
+    per_date = providers.groupBy("ccn", "processing_date").agg(
+        F.min("overall_rating").alias("overall_rating"),
+        F.min(nan_to_null(F.col("nurse_hours"), T.DoubleType())).alias("nurse_hours"),
+    )
+    newest_first = Window.partitionBy("ccn").orderBy(F.desc_nulls_last("processing_date"))
+    latest = per_date.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+    rates = vbp.groupBy("ccn").agg(F.max(nan_to_null(F.col("readmission_rate"), T.DoubleType())).alias("readmission_rate"))
+    harmful = distinct_citations(citations.where(F.col("scope_severity").isin(*SEVERE_LETTERS)))
+    harm = harmful.groupBy("ccn").agg(F.count(F.lit(1)).alias("harm_citations"))
+    rating, signals = F.col("overall_rating"), F.col("signals")
+    measured = F.col("nurse_hours").isNotNull() & F.col("readmission_rate").isNotNull()
+    return (
+        latest.join(rates, "ccn", "left")
+        .join(harm, "ccn", "left")
+        .select("ccn", "overall_rating", "nurse_hours", "readmission_rate", F.coalesce("harm_citations", F.lit(0)).alias("harm_citations"))
+        .withColumn(
+            "signals",
+            _signal(F.col("nurse_hours") < max_hours)
+            + _signal(F.col("readmission_rate") >= high_rate)
+            + _signal(F.col("harm_citations") > 0),
+        )
+        .withColumn(
+            "verdict",
+            F.when(rating.isNull(), "unrated")
+            .when((rating >= high_rating) & (signals >= many_signals), "rated above measures")
+            .when((rating <= low_rating) & (signals == 0) & measured, "rated below measures")
+            .otherwise("agrees"),
+        )
+    )

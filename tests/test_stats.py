@@ -123,3 +123,24 @@ def test_exact_quantiles_with_infinities_over_several_partitions(spark):
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert got == [-inf, *(brute_quantile(values, p) for p in (0.25, 0.5, 0.75)), inf]
+
+
+def test_timestamp_mode_is_kept_exactly_across_time_zones(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.sql(
+            "select i, timestamp_seconds(if(i < 3, 1730610000, if(i < 4, 5, null))) as t,"
+            " if(i < 2, timestamp_ntz'2024-03-10 02:30:00', null) as n from range(6) as r(i)"
+        )
+        filled = fill_mode(df).selectExpr("unix_seconds(t) as t", "cast(n as string) as n").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert sorted(r.t for r in filled) == [5] + [1730610000] * 5
+    assert {r.n for r in filled} == {"2024-03-10 02:30:00"}
+
+
+def test_modes_of_long_texts_tie_to_the_smallest(spark):
+    texts = [("x" * 5000 + str(i % 7),) for i in range(20)] + [("",), (None,)]
+    df = spark.createDataFrame(texts, "t string")
+    assert exact_modes(df, ["t"]) == {"t": "x" * 5000 + "0"}
