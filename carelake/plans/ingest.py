@@ -31,7 +31,7 @@ from carelake.operators.merge import align, anti_join_rows, anti_join_rows_hashe
 from carelake.operators.outliers import IQR_FACTOR
 from carelake.session import shared_dir
 from carelake.sources import landing as L
-from carelake.sources.parquet import append_stored, read_stored, replace_stored, stored_bytes
+from carelake.sources.parquet import append_stored, read_stored, replace_stored, stored_below, stored_bytes
 
 HASHED_MERGE_BYTES = 1 << 30
 """Stored size above which new rows are found by row hashes first (see ``anti_join_rows_hashed``)."""
@@ -101,7 +101,7 @@ class _FileMeta:
     rows_read: int
 
 
-def _file_metadata(listed: DataFrame, prefix: str) -> list[_FileMeta]:
+def _file_metadata(listed: DataFrame, prefix: str, overrides: dict[str, str] | None) -> list[_FileMeta]:
     """Per listed file, in arrival order: dataset, header and number of data records.
 
     Computed from each file's own row (no shuffle); one small row per file reaches the driver.
@@ -109,7 +109,7 @@ def _file_metadata(listed: DataFrame, prefix: str) -> list[_FileMeta]:
     per_file = listed.select(
         "file_id",
         "modified_at",
-        L.dataset_name(F.col("file_name"), prefix).alias("dataset"),
+        L.dataset_name(F.col("file_name"), prefix, overrides).alias("dataset"),
         L.records_of(F.col("content")).alias("records"),
     )
     meta = per_file.select(
@@ -324,17 +324,19 @@ def ingest_files(
     target: str,
     prefix: str = L.DATASET_PREFIX,
     string_columns: tuple[str, ...] = (L.CCN_HEADER,),
+    overrides: dict[str, str] | None = None,
 ) -> list[FileAudit]:
     """Ingest every listed CSV file of a landing zone into stored tables below ``target``.
 
-    The dataset ``datasets/x_parquet`` is stored at ``<target>/datasets/x_parquet``. Every file is
+    The dataset ``datasets/x_parquet`` is stored at ``<target>/datasets/x_parquet``; ``overrides`` names
+    other datasets for some lower-cased file names. Every file is
     cleaned with its own statistics; all files are cleaned together in a fixed number of jobs,
     and each dataset is merged once. The result equals merging the files one at a time in arrival
     order: merging is a distinct union, and a row counts as added by the first file holding it.
     Returns one audit entry per file in arrival order.
     """
     listed = files.where(L.is_listed(F.col("file_name"), F.col("size_bytes")))
-    metas = _file_metadata(listed, prefix)
+    metas = _file_metadata(listed, prefix, overrides)
     if not metas:
         return []
     data = L.csv_records(listed).where(F.col("record_no") > F.lit(0)).select("file_id", "fields")
@@ -388,6 +390,7 @@ def ingest_csv_folder(
     prefix: str = L.DATASET_PREFIX,
     string_columns: tuple[str, ...] = (L.CCN_HEADER,),
     multi_line: bool = True,
+    overrides: dict[str, str] | None = None,
 ) -> list[FileAudit]:
     """Ingest the CSV files below ``folder`` with Spark's CSV reader, for files of any size.
 
@@ -400,7 +403,7 @@ def ingest_csv_folder(
     from carelake.sources.csv_files import list_csv_files
 
     files = list_csv_files(spark, folder).orderBy("modified_at", "file_id").collect()
-    return ingest_csv_paths(spark, files, target, prefix, string_columns, multi_line)
+    return ingest_csv_paths(spark, files, target, prefix, string_columns, multi_line, overrides)
 
 
 def ingest_csv_paths(
@@ -410,6 +413,7 @@ def ingest_csv_paths(
     prefix: str = L.DATASET_PREFIX,
     string_columns: tuple[str, ...] = (L.CCN_HEADER,),
     multi_line: bool = True,
+    overrides: dict[str, str] | None = None,
 ) -> list[FileAudit]:
     """Ingest listed CSV files (rows with ``file_id, path, file_name, modified_at``) in place."""
     from carelake.sources.csv_files import csv_data_rows, read_header
@@ -420,8 +424,10 @@ def ingest_csv_paths(
     headers = {f.file_id: read_header(spark, f.path) for f in files}
     data = csv_data_rows(spark, [(f.file_id, f.path, headers[f.file_id]) for f in files], multi_line)
     counts = {r["file_id"]: r["n"] for r in data.groupBy("file_id").agg(F.count(F.lit(1)).alias("n")).collect()}
+    names = {f.file_id: f.file_name.lower() for f in files}
+    datasets = {i: prefix + (overrides or {}).get(name, name.replace(".csv", "_parquet")) for i, name in names.items()}
     metas = [
-        _FileMeta(f.file_id, prefix + f.file_name.lower().replace(".csv", "_parquet"), headers[f.file_id], counts.get(f.file_id, 0))
+        _FileMeta(f.file_id, datasets[f.file_id], headers[f.file_id], counts.get(f.file_id, 0))
         for f in files
     ]
     long = data.select("file_id", F.posexplode("fields").alias("pos", "value")).select(
@@ -459,14 +465,6 @@ def dataset_summary(spark: SparkSession, audits: list[FileAudit], target: str) -
 
 def stored_dataset_counts(spark: SparkSession, target: str, prefix: str = L.DATASET_PREFIX) -> DataFrame:
     """``(dataset, rows_stored)`` for every dataset stored below ``target``."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(f"{target.rstrip('/')}/{prefix.rstrip('/')}")
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    rows = []
-    if fs.exists(root):
-        for status in sorted(fs.listStatus(root), key=lambda s: s.getPath().getName()):
-            if status.isDirectory():
-                name = status.getPath().getName()
-                count = read_stored(spark, status.getPath().toString()).count()
-                rows.append((f"{prefix}{name}", count))
+    found = stored_below(spark, f"{target.rstrip('/')}/{prefix.rstrip('/')}")
+    rows = [(f"{prefix}{name}", read_stored(spark, path).count()) for name, path in found.items()]
     return spark.createDataFrame(rows, "dataset string, rows_stored bigint")

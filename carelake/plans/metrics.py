@@ -214,3 +214,22 @@ def state_risk_overview(providers: DataFrame, vbp: DataFrame, max_hours: float =
         "correlation_staffing_readmission",
         F.when(F.col("_hours").isNotNull(), F.col("_hours") < F.lit(max_hours)).alias("low_staffing"),
     )
+
+
+def state_dashboard(providers: DataFrame, vbp: DataFrame) -> DataFrame:
+    """One row per state: bed utilization, staffing correlation, and hours and fines of states at risk.
+
+    A figure is NULL where its own view lacks the state, so hours and fines appear only for low-staffed
+    states that report fines. Rows without a state count as one state.
+    """
+    views = [
+        state_bed_utilization(providers),
+        state_staffing_correlation(vbp, providers),
+        state_staffing_fines_risk(providers),
+    ]
+    figures = [c for view in views for c in view.columns if c != "state"]
+    stacked = views[0]
+    for view in views[1:]:
+        stacked = stacked.unionByName(view, allowMissingColumns=True)
+    # Each view has one row per state, so the greatest value is the only one.
+    return stacked.groupBy("state").agg(*[F.max(c).alias(c) for c in figures])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelake.sources.parquet import read_stored
+from carelake.sources.parquet import read_stored, stored_below
 
 
 def register_stored(spark: SparkSession, name: str, path: str) -> DataFrame:
@@ -19,6 +19,18 @@ def register_stored(spark: SparkSession, name: str, path: str) -> DataFrame:
     return lowered
 
 
+def register_folder(spark: SparkSession, folder: str) -> list[str]:
+    """Register every dataset stored below ``folder`` under its own name; return the names.
+
+    The folder itself is the lasting catalog: a new session that knows only this location finds the
+    same tables with their current rows.
+    """
+    found = stored_below(spark, folder)
+    for name, path in found.items():
+        register_stored(spark, name, path)
+    return list(found)
+
+
 def run_sql(spark: SparkSession, text: str, double_quoted_identifiers: bool = True) -> DataFrame:
     """Run SQL text; with ``double_quoted_identifiers`` a ``"long name"`` is a column, not a string.
 

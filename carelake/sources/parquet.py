@@ -66,6 +66,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def stored_below(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Name and path of every dataset stored directly below ``folder``, by name; none if it is missing."""
+    fs, jpath = _fs(spark, folder)
+    if not fs.exists(jpath):
+        return {}
+    paths = [status.getPath() for status in fs.listStatus(jpath) if status.isDirectory()]
+    return {p.getName(): p.toString() for p in sorted(paths, key=lambda p: p.getName())}
+
+
 def current_version(spark: SparkSession, path: str) -> str | None:
     """Path of the highest committed version, or ``None`` for an unversioned or missing folder."""
     committed = [p for _, p, ok in _versions(spark, path) if ok]
