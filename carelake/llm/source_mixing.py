@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from carelake.llm.tables import stored
+
 MAX_RATE = 10_000.0
 
 
@@ -53,6 +55,9 @@ def repetition_rates(docs: DataFrame, weights: DataFrame, source: str = "source"
     joined = sizes.join(wanted, F.col("source").eqNullSafe(F.col("wanted")), "left").select(
         "source", "size", F.when(F.col("size") > 0, F.coalesce("weight", F.lit(0.0))).otherwise(0.0).alias("weight")
     )
+    # One small row per source, written once. Its known size lets the planner send it to the documents, which
+    # then stay where they are, so that a source with most of the rows is no heavier for any task.
+    joined = stored(joined, "source-sizes")
     total = joined.agg(F.sum("size").alias("s"), F.sum("weight").alias("w")).first()
     if not total.s or not total.w:
         return joined.withColumn("rate", F.lit(0.0))
