@@ -5,8 +5,10 @@ The probability of a text is the product, over its words and one end token, of
     P(class of this word | class of the word before) * P(word | its class)
 
 The most frequent words are dealt into classes and moved, one at a time, to the class where the class
-bigrams of the corpus become most likely. All other words share one class of rare words. Words are
-known by a 64-bit hash, A-Z lower-cased. Counts cover every training document.
+bigrams of the corpus become most likely. Every other counted word then joins the class that fits its
+neighbours best by those bigrams, in parallel tasks, and the bigrams are completed with all words. Only
+words that the training texts do not hold have no class. Words are known by a 64-bit hash, A-Z
+lower-cased. Counts cover every training document.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 from pyspark.taskcontext import TaskContext
 
 from carelake.llm import text as tx
@@ -27,9 +29,10 @@ from carelake.llm.tables import stored
 CLUSTERED = 16_384
 CLASSES = 48
 SWEEPS = 4
-#: Words whose counts every task holds; counts of rarer ones are joined.
+#: Words whose counts and classes every task holds; those of rarer ones are joined.
 COMMON = 1 << 18
-END, RARE = 0, 1
+#: The classes of the text's end and of words that have no class, or none yet.
+END, UNPLACED = 0, 1
 
 
 def _words(value: bytes | None) -> np.ndarray:
@@ -59,7 +62,7 @@ def vocabulary(training: DataFrame, text: str = "text") -> DataFrame:
 
 @dataclass(frozen=True)
 class Common:
-    """The most frequent words: sorted hashes, their counts, and their number in the clustering (or RARE)."""
+    """Frequent words: sorted hashes, their counts, and a number for each, in the end its class."""
 
     words: np.ndarray
     counts: np.ndarray
@@ -74,14 +77,15 @@ class Common:
 
     def numbered(self, words: np.ndarray) -> np.ndarray:
         at, there = self.find(words)
-        return np.where(there, self.numbers[at], RARE) if len(self.words) else np.full(len(words), RARE)
+        return np.where(there, self.numbers[at], UNPLACED) if len(self.words) else np.full(len(words), UNPLACED)
 
 
-def common_words(words: DataFrame, size: int = COMMON, clustered: int = CLUSTERED) -> Common:
-    """The ``size`` most frequent words; the first ``clustered`` of them get numbers from 2 on."""
-    top = words.orderBy(F.desc("n"), "word").limit(size).toArrow().to_pandas().sort_values(["n", "word"], ascending=[False, True])
-    numbers = np.full(len(top), RARE)
-    numbers[:clustered] = np.arange(2, 2 + len(numbers[:clustered]))
+def most_frequent(words: DataFrame, size: int) -> pd.DataFrame:
+    """The ``size`` most frequent words, most frequent first."""
+    return words.orderBy(F.desc("n"), "word").limit(size).toArrow().to_pandas().sort_values(["n", "word"], ascending=[False, True])
+
+
+def common_words(top: pd.DataFrame, numbers: np.ndarray) -> Common:
     order = np.argsort(top["word"].to_numpy())
     return Common(top["word"].to_numpy()[order], top["n"].to_numpy()[order], numbers[order])
 
@@ -123,7 +127,7 @@ def _xlogx(x: np.ndarray) -> np.ndarray:
 def exchange(before: np.ndarray, after: np.ndarray, classes: np.ndarray, count: int) -> np.ndarray:
     """One sweep: move each word to the class that makes the class bigrams most likely.
 
-    END and RARE keep classes of their own. The words' contexts stay as counted at the start of the sweep;
+    END and UNPLACED keep classes of their own. The words' contexts stay as counted at the start of the sweep;
     the class bigrams follow every move.
     """
     classes = classes.copy()
@@ -151,53 +155,134 @@ def exchange(before: np.ndarray, after: np.ndarray, classes: np.ndarray, count:
     return classes
 
 
+def neighbours(training: DataFrame, seed: Common, text: str = "text") -> DataFrame:
+    """``(word, left, right, next)``: every occurrence of a word outside ``seed``, between two classes.
+
+    ``next`` is the word that follows if it is outside ``seed`` too.
+    """
+    shared = training.sparkSession.sparkContext.broadcast(seed)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.zeros((4, 0), np.int64)]
+            for value in batch["text"]:
+                words = _words(value.as_py())
+                classes = np.concatenate([[END], shared.value.numbered(words), [END]])
+                at = np.flatnonzero(classes[1:-1] == UNPLACED)
+                found.append(np.stack([words[at], classes[at], classes[at + 2], np.append(words, 0)[at + 1]]))
+            word, left, right, after = np.concatenate(found, axis=1)
+            columns = [pa.array(word), pa.array(left.astype(np.int32)), pa.array(right.astype(np.int32)), pa.array(after, mask=right != UNPLACED)]
+            yield pa.RecordBatch.from_arrays(columns, ["word", "left", "right", "next"])
+
+    return training.select(F.col(text).cast("binary").alias("text")).mapInArrow(run, "word long, left int, right int, next long")
+
+
+def best_classes(word: np.ndarray, left: np.ndarray, right: np.ndarray, n: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    """For words 0, 1, 2, ... that stand ``n`` times between two classes, the class :func:`exchange` would choose."""
+    count = len(grams)
+    slots, which = np.unique(np.concatenate([word * 2 * count + left, (word * 2 + 1) * count + right]), return_inverse=True)
+    times = np.bincount(which, np.concatenate([n, n])).astype(np.int64)
+    owner, side = slots // (2 * count), slots % (2 * count)
+    # Few words differ in how often a class stands beside them, so each such count is worked out once.
+    kinds, which = np.unique(times * 2 * count + side, return_inverse=True)
+    now = np.concatenate([grams[:, 2:], grams[2:].T])[kinds % (2 * count)]
+    gain = np.add.reduceat((_xlogx(now + (kinds // (2 * count))[:, None]) - _xlogx(now))[which], np.flatnonzero(np.diff(owner, prepend=-1)))
+    totals, size = grams.sum(axis=1)[2:], np.bincount(word, n)[:, None]
+    return np.argmax(gain - 2 * (_xlogx(totals + size) - _xlogx(totals)), axis=1) + 2
+
+
+def place_others(seen: DataFrame, grams: np.ndarray) -> DataFrame:
+    """``(word, n, class, around)``: the best class of every word of :func:`neighbours`, and what stands around it."""
+    shared = seen.sparkSession.sparkContext.broadcast(grams)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for start in range(0, whole.num_rows, 2048):
+                batch = whole.slice(start, 2048)
+                around = batch["around"].flatten()
+                left, right, n = (around.field(k).to_numpy() for k in range(3))
+                word = np.repeat(np.arange(batch.num_rows), batch["around"].value_lengths().to_numpy())
+                classes = best_classes(word, left, right, n, shared.value)
+                total = np.bincount(word, n).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([batch["word"], pa.array(total), pa.array(classes.astype(np.int32)), batch["around"]], ["word", "n", "class", "around"])
+
+    # Dealt by word once, for both groupings.
+    counted = seen.repartition("word").groupBy("word", "left", "right").agg(F.count("*").alias("n"))
+    around = counted.groupBy("word").agg(F.collect_list(F.struct("left", "right", "n")).alias("around"))
+    return around.mapInArrow(run, "word long, n long, class int, around array<struct<left: int, right: int, n: long>>")
+
+
+def complete(grams: np.ndarray, seen: DataFrame, placed: DataFrame) -> np.ndarray:
+    """The class bigrams of all words, from those of the seed and the classes of all others."""
+    grams = grams.copy()
+    grams[UNPLACED] = grams[:, UNPLACED] = 0
+    sides = placed.select("class", F.explode("around").alias("x")).groupBy("x.left", "class", "x.right").agg(F.sum("x.n").alias("n")).toArrow()
+    left, own, right, n = (sides[k].to_numpy() for k in range(4))
+    for a, b, known in ((left, own, left != UNPLACED), (own, right, right != UNPLACED)):
+        np.add.at(grams, (a[known], b[known]), n[known])
+    first, second = placed.select("word", F.col("class").alias("a")), placed.select(F.col("word").alias("next"), F.col("class").alias("b"))
+    both = seen.where("next is not null").select("word", "next").join(first, "word").join(second, "next").groupBy("a", "b").agg(F.count("*").alias("n")).toArrow()
+    np.add.at(grams, (both["a"].to_numpy(), both["b"].to_numpy()), both["n"].to_numpy())
+    return grams
+
+
 @dataclass(frozen=True)
 class ClassModel:
     """What every scoring task holds: bounded tables, independent of the corpus size."""
 
     common: Common
-    classes: np.ndarray
-    #: log10 P(class | class before), and log10 of the words each class spreads its mass over.
-    transitions: np.ndarray
-    mass: np.ndarray
+    #: log10 P(class | class before), less log10 of the occurrences that the words of the class share.
+    steps: np.ndarray
     tokens: int
     types: int
     texts: int
 
 
-def fit_class_model(training: DataFrame, words: DataFrame, text: str = "text", sweeps: int = SWEEPS, clustered: int = CLUSTERED, classes: int = CLASSES) -> ClassModel:
+def fit_class_model(
+    training: DataFrame, words: DataFrame, text: str = "text", sweeps: int = SWEEPS, clustered: int = CLUSTERED, classes: int = CLASSES, common: int = COMMON
+) -> tuple[ClassModel, DataFrame]:
     """Cluster the words of the training texts and count the class bigrams.
 
-    ``words`` is the stored :func:`vocabulary` of ``training``.
+    ``words`` is the stored :func:`vocabulary` of ``training``. Returns the model, and ``(word, n, class)``
+    for every word beyond the ``clustered`` most frequent ones.
     """
-    common = common_words(words, clustered=clustered)
-    pairs = stored(bigrams(training, common, text), "bigrams")
-    numbered = int(min(clustered, len(common.words)))
+    top = most_frequent(words, clustered)
+    numbers = np.arange(2, 2 + len(top))
+    pairs = stored(bigrams(training, common_words(top, numbers), text), "bigrams")
     count = classes + 2
-    placed = np.concatenate([[END, RARE], 2 + np.arange(numbered) % classes])
-    before, after = contexts(pairs, placed, count)
+    chosen = np.concatenate([[END, UNPLACED], 2 + np.arange(len(top)) % classes])
+    before, after = contexts(pairs, chosen, count)
     for _ in range(sweeps):
-        placed = exchange(before, after, placed, count)
-        before, after = contexts(pairs, placed, count)
+        chosen = exchange(before, after, chosen, count)
+        before, after = contexts(pairs, chosen, count)
     grams = np.zeros((count, count))
-    np.add.at(grams, placed, after)
+    np.add.at(grams, chosen, after)
+
+    seen = stored(neighbours(training, common_words(top, chosen[numbers]), text), "neighbours")
+    placed = stored(place_others(seen, grams), "placed-words")
+    grams = complete(grams, seen, placed)
+    placed = placed.select("word", "n", "class")
+    top = pd.concat([top.assign(**{"class": chosen[numbers]}), most_frequent(placed, max(common - len(top), 0))])
+
     totals = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
     texts = int(grams[END].sum())
-    # In the rare class every word has one occurrence more than counted, and one unseen word has one.
-    mass = grams.sum(axis=0)
-    mass[RARE] += totals.v - numbered + 1
-    transitions = np.log10((grams + 0.5) / (grams + 0.5).sum(axis=1, keepdims=True))
-    return ClassModel(common, placed, transitions, np.log10(np.maximum(mass, 1)), int(totals.n) + texts, int(totals.v) + bool(texts), texts)
+    shared = np.maximum(grams.sum(axis=0), 1)
+    shared[END] = 1
+    # What follows a word without a class is what follows any word.
+    grams[UNPLACED] = grams.sum(axis=0)
+    steps = np.log10((grams + 0.5) / (grams + 0.5).sum(axis=1, keepdims=True)) - np.log10(shared)
+    return ClassModel(common_words(top, top["class"].to_numpy()), steps, int(totals.n) + texts, int(totals.v) + bool(texts), texts), placed
 
 
-def score_texts(docs: DataFrame, model: ClassModel, words: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, model: ClassModel, placed: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document: ``doc_id, n_tokens, n_known, train_tokens, base_score, score``.
 
     ``score`` is the log10 probability of the text under the class model, ``base_score`` under single words
     with one added to every count. Tokens are the words and one end; a null or empty text has only the end.
-    Common words are looked up in the task; the counts of the others are joined by their hash.
+    Common words are looked up in the task; counts and classes of the others are joined from ``placed``.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    spark = docs.sparkSession
+    shared = spark.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m: ClassModel = shared.value
@@ -206,38 +291,56 @@ def score_texts(docs: DataFrame, model: ClassModel, words: DataFrame, doc_id: st
         exact = np.log10(np.maximum(m.common.counts, 1))
         end = np.log10(m.texts + 1.0)
         for batch in batches:
-            columns: list[list] = [[] for _ in range(6)]
+            columns: list[list] = [[] for _ in range(5)]
+            others = [np.zeros((4, 0), np.int64)]
             for value in batch["text"]:
                 found = _words(value.as_py())
                 at, there = m.common.find(found)
                 here = at[there]
-                numbers = m.common.numbered(found)
-                classes = m.classes[np.concatenate([[END], numbers, [END]])]
-                model_part = m.transitions[classes[:-1], classes[1:]].sum() - m.mass[classes[1:-1]].sum()
-                clustered = m.common.numbers[here] != RARE
-                model_part += np.where(clustered, exact[here], logs[here]).sum() if len(here) else 0.0
-                base = (logs[here].sum() if len(here) else 0.0) + end
+                classes = np.concatenate([[END], m.common.numbered(found), [END]])
+                known = np.concatenate([[True], there, [True]])
+                both = known[:-1] & known[1:]
+                score = m.steps[classes[:-1][both], classes[1:][both]].sum() + exact[here].sum()
                 row += 1
-                for column, item in zip(columns, (task + row, len(found) + 1, len(here) + (m.texts > 0), float(base), float(model_part), found[~there])):
+                for column, item in zip(columns, (task + row, len(found) + 1, len(here) + (m.texts > 0), float(logs[here].sum() + end), float(score))):
                     column.append(item)
-            kinds = [pa.int64()] * 3 + [pa.float64()] * 2 + [pa.list_(pa.int64())]
-            arrays = [batch["doc_id"], *(pa.array(c, k) for c, k in zip(columns, kinds))]
+                gaps = np.flatnonzero(~there)
+                others.append(np.stack([found[gaps], gaps, np.where(known[gaps], classes[gaps], -1), np.where(known[gaps + 2], classes[gaps + 2], -1)]))
+            word, place, left, right = np.concatenate(others, axis=1)
+            ends = np.cumsum([part.shape[1] for part in others]).astype(np.int32)
+            sides = [pa.array(side.astype(np.int32), mask=side < 0) for side in (left, right)]
+            gaps = pa.StructArray.from_arrays([pa.array(word), pa.array(place.astype(np.int32)), *sides], ["word", "place", "left", "right"])
+            arrays = [batch["doc_id"], *(pa.array(c, k) for c, k in zip(columns, [pa.int64()] * 3 + [pa.float64()] * 2)), pa.ListArray.from_arrays(ends, gaps)]
             yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "row", "n_tokens", "known", "base", "model", "others"])
 
     kind = docs.schema[doc_id].dataType.simpleString()
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("binary").alias("text"))
-    rows = rows.mapInArrow(run, f"doc_id {kind}, row long, n_tokens long, known long, base double, model double, others array<long>")
+    gap = "struct<word: long, place: int, left: int, right: int>"
+    rows = rows.mapInArrow(run, f"doc_id {kind}, row long, n_tokens long, known long, base double, model double, others array<{gap}>")
     rows = stored(rows, "scored-texts")
-    others = rows.select("row", F.explode("others").alias("word")).join(words, "word").groupBy("row").agg(F.sum(F.log10(F.col("n") + 1.0)).alias("more"), F.count("*").alias("seen"))
+
+    others = rows.select("row", F.explode("others").alias("o")).select("row", "o.*").join(placed, "word", "left")
+    others = others.select("row", "place", "left", "right", "n", F.coalesce("class", F.lit(UNPLACED)).alias("class"))
+    # Without a class on its left, a word follows another of these.
+    before = F.coalesce("left", F.lag("class").over(Window.partitionBy("row").orderBy("place")))
+    a, b = np.indices(model.steps.shape)
+    steps = spark.createDataFrame(pd.DataFrame({"a": a.ravel().astype(np.int32), "b": b.ravel().astype(np.int32), "step": model.steps.ravel()}))
+    into, out = (F.broadcast(steps.toDF(f"{k}a", f"{k}b", f"{k}step")) for k in ("in_", "out_"))
+    others = others.withColumn("before", before).join(into, (F.col("before") == F.col("in_a")) & (F.col("class") == F.col("in_b")))
+    others = others.join(out, (F.col("class") == F.col("out_a")) & (F.col("right") == F.col("out_b")), "left")
+    others = others.groupBy("row").agg(
+        F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1.0)).alias("more_base"),
+        F.sum(F.col("in_step") + F.coalesce("out_step", F.lit(0.0)) + F.log10(F.coalesce("n", F.lit(1)).cast("double"))).alias("more"),
+        F.count("n").alias("seen"),
+    )
     joined = rows.join(others, "row", "left")
-    more = F.coalesce("more", F.lit(0.0))
     return joined.select(
         "doc_id",
         "n_tokens",
         (F.col("known") + F.coalesce("seen", F.lit(0))).alias("n_known"),
         F.lit(model.tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + more - F.col("n_tokens") * F.lit(float(np.log10(model.tokens + model.types + 1)))).alias("base_score"),
-        (F.col("model") + more).alias("score"),
+        (F.col("base") + F.coalesce("more_base", F.lit(0.0)) - F.col("n_tokens") * F.lit(float(np.log10(model.tokens + model.types + 1)))).alias("base_score"),
+        (F.col("model") + F.coalesce("more", F.lit(0.0))).alias("score"),
     )
 
 
@@ -253,5 +356,5 @@ def score_held_out(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """
     training = docs.where(~held_out(F.col(doc_id), parts, part))
     words = stored(vocabulary(training, text), "vocabulary")
-    scores = score_texts(docs, fit_class_model(training, words, text), words, doc_id, text)
+    scores = score_texts(docs, *fit_class_model(training, words, text), doc_id, text)
     return scores.select("doc_id", held_out(F.col("doc_id"), parts, part).alias("held_out"), *scores.columns[1:])

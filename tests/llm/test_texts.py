@@ -78,6 +78,26 @@ def test_class_model_counts_and_beats_single_words(spark):
     assert class_model.score_held_out(docs_of(spark, [])).count() == 0
 
 
+def test_every_counted_word_has_a_class(spark):
+    # Two made-up languages whose words take turns; only some words are clustered, and few are held by the tasks.
+    draw = random.Random(5)
+    number = lambda: draw.randrange(10) if draw.random() < 0.8 else draw.randrange(10, 100)
+    texts = [" ".join(f"{'ab'[i % 2]}{number()}" for i in range(61)) for _ in range(200)]
+    docs = docs_of(spark, [*texts, *ODD])
+    words = class_model.vocabulary(docs).cache()
+    known = {int(class_model._words(w.encode())[0]): w for t in texts for w in t.split()}
+    scores = []
+    for common in (20, 60, 1 << 18):
+        model, placed = class_model.fit_class_model(docs, words, clustered=20, classes=2, common=common)
+        others = {r.word: r for r in placed.collect()}
+        assert len(others) == words.count() - 20 and all(others[r.word].n == r.n for r in words.collect() if r.word in others)
+        first = {w[0]: {others[h]["class"] for h in others if known.get(h, "")[:1] == w[0]} for w in ("a", "b")}
+        assert len(first["a"]) == len(first["b"]) == 1 and first["a"] != first["b"]
+        new = docs_of(spark, [*texts[:5], "a1 new words b2 new", "new", None])
+        scores.append([r.score for r in class_model.score_texts(new, model, placed).orderBy("doc_id").collect()])
+    assert all(math.isclose(x, y, rel_tol=1e-9) for other in scores[1:] for x, y in zip(scores[0], other, strict=True))
+
+
 def test_token_counts_come_from_the_cache(spark, tmp_path):
     from tokenizers import Tokenizer
 
