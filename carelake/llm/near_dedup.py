@@ -4,8 +4,8 @@ Every document becomes a signature of 35 small MinHash symbols; the share of equ
 similarity of two shingle sets. The signature is cut into 7 chunks of 5 symbols. If two signatures differ
 in at most 13 symbols, one chunk holds at most one difference (pigeonhole), so the chunk's five keys with
 one symbol left out have one in common. An equi-join on those keys therefore finds every pair within the
-distance; pairs of similarity 0.85 that lie beyond it are still found unless all seven chunks hold two
-differences, about 3 in a million.
+distance; pairs that lie beyond it are still found unless all seven chunks hold two differences: about 3
+in a million pairs of similarity 0.85 are missed, and about 9 in 100,000 of similarity 0.8.
 """
 
 from __future__ import annotations

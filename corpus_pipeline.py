@@ -22,8 +22,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of every group of near copies."""
-    return near_dedup.drop_near_duplicates(docs)
+    """Keep the first document of every group of near copies: 80 % or more of their five-word shingles shared."""
+    return near_dedup.drop_near_duplicates(docs, words=5, percent=80)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

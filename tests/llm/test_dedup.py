@@ -9,6 +9,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from carelake.llm import embedding_dedup, near_dedup, repeated_passages
 from carelake.llm.tables import components
 
@@ -56,6 +57,15 @@ def test_near_duplicates_equal_brute_force(spark, texts):
     assert kept.columns == ["doc_id", "text", "kept", "n"] and {r.doc_id for r in kept.collect()} == set(root.values())
 
 
+def test_corpus_keeps_one_of_copies_from_four_fifths_on(spark):
+    # Made-up texts of 110 words; each changed word changes 5 of the 106 shingles.
+    changed = lambda name, places: " ".join(f"{name}{'x' * (i in places)}{i}" for i in range(110))
+    texts = [changed("a", ()), changed("a", (30, 70)), changed("b", ()), changed("b", (20, 50, 80))]
+    docs = spark.createDataFrame([(i, t, "x", 1) for i, t in enumerate(texts)], DOCS)
+    # 96 of 116 shingles shared, 0.83, is a copy; 91 of 121, 0.75, is not.
+    assert {r.doc_id for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()} == {0, 2, 3}
+
+
 def test_repeated_passages_equal_brute_force(spark, texts):
     rows = [(i, t, "x", 1) for i, t in enumerate(texts)]
     seen, expected = set(), {}
