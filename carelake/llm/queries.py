@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from carelake.llm import class_model, embedding_dedup, language_id, near_dedup, quality, repeated_passages as passages, sentence_pieces as pieces, source_mixing, token_counts, url_filter
+from carelake.llm import class_model, embedding_dedup, language_id, near_dedup, quality, relative_parsing, repeated_passages as passages, sentence_pieces as pieces, source_mixing, token_counts, url_filter
 from carelake.session import read_table, work_path
 
 URL_RULES = [
@@ -73,6 +73,12 @@ def linked_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_dedup.link_embeddings(read_table(spark, data_dir, "embeddings"), 0.93)
 
 
+def relative_parses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 20-word windows that stand earlier in the corpus."""
+    parsed = relative_parsing.parse_documents(read_table(spark, data_dir, "documents"))
+    return parsed.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Host, path, rule and verdict of every page's url."""
     return url_filter.judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)

@@ -111,3 +111,31 @@ def blocks(column: pa.Array | pa.ChunkedArray, size: int = 1 << 21) -> Iterator[
             np.cumsum([len(t) + 1 for t in part], out=starts[1:])
             yield first, row, np.frombuffer(b"\n".join(part) + b"\n", np.uint8), starts
             first, held = row, 0
+
+
+def word_blocks(column: pa.Array | pa.ChunkedArray, size: int = 1 << 21) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """The runs of ``blocks`` with their words.
+
+    Yields (first row, end row, bytes, word starts, word ends, index of each text's first word, and the end).
+    """
+    for first, row, data, starts in blocks(column, size):
+        begins, ends = word_bounds(data)
+        yield first, row, data, begins, ends, np.searchsorted(begins, starts)
+
+
+def joined_words(data: np.ndarray, begins: np.ndarray, ends: np.ndarray, firsts: np.ndarray, keep: np.ndarray) -> list[bytes]:
+    """Every text's kept words, joined by one space; arguments as ``word_blocks`` yields them."""
+    kept = np.flatnonzero(keep)
+    # In a block a byte of white space follows every word; it becomes the space before the text's next kept word.
+    text = np.searchsorted(firsts, kept, side="right")
+    spaced = np.append(text[1:] == text[:-1], False)[: len(kept)]
+    change = np.zeros(len(data) + 2, np.int8)
+    change[begins[kept]] += 1
+    change[ends[kept] + spaced] -= 1
+    inside = np.cumsum(change[:-2], dtype=np.int8) > 0
+    bytes_ = data.copy()
+    bytes_[ends[kept][spaced]] = 0x20
+    counts = np.concatenate([[0], np.cumsum(inside)])
+    edges = counts[np.append(begins, len(data))[firsts]]
+    out = bytes_[inside].tobytes()
+    return [out[a:b] for a, b in zip(edges[:-1].tolist(), edges[1:].tolist())]
