@@ -36,6 +36,9 @@ from carelake.sources.parquet import append_stored, read_stored, replace_stored,
 HASHED_MERGE_BYTES = 1 << 30
 """Stored size above which new rows are found by row hashes first (see ``anti_join_rows_hashed``)."""
 
+SET_ASIDE = "set_aside"
+"""Folder, below an ingest target, of the records that don't fit their header."""
+
 
 @dataclass(frozen=True)
 class FileAudit:
@@ -101,26 +104,30 @@ class _FileMeta:
     rows_read: int
 
 
-def _file_metadata(listed: DataFrame, prefix: str, overrides: dict[str, str] | None) -> list[_FileMeta]:
-    """Per listed file, in arrival order: dataset, header and number of data records.
+def _file_metadata(listed: DataFrame, parsed: DataFrame, prefix: str, overrides: dict[str, str] | None) -> list[_FileMeta]:
+    """Per listed file, in arrival order: dataset, header and number of data records."""
+    header = F.max(F.when(F.col("record_no") == F.lit(0), F.col("fields"))).alias("header")
+    read = parsed.groupBy("file_id").agg(header, F.count_if(F.col("record_no") > F.lit(0)).alias("rows_read"))
+    dataset = L.dataset_name(F.col("file_name"), prefix, overrides).alias("dataset")
+    files = listed.select("file_id", "modified_at", dataset).join(read, "file_id", "left")
+    rows = files.orderBy("modified_at", "file_id").collect()
+    return [_FileMeta(r.file_id, r.dataset, list(r.header or []), int(r.rows_read or 0)) for r in rows]
+
+
+def column_values(data: DataFrame) -> DataFrame:
+    """Parsed records as one row per field, in the form that the type inference takes."""
+    long = data.select("file_id", F.posexplode("fields").alias("pos", "value"))
+    return long.select("file_id", (F.col("pos") + F.lit(1)).cast("int").alias("column_index"), F.lit("").alias("column_name"), "value")
 
-    Computed from each file's own row (no shuffle); one small row per file reaches the driver.
+
+def set_aside(data: DataFrame, target: str) -> None:
+    """Keep the text of records with more or fewer fields than their header, as ``(file_id, record)``.
+
+    They are ingested with the fields that the header names; this table below ``target`` holds what else they say.
     """
-    per_file = listed.select(
-        "file_id",
-        "modified_at",
-        L.dataset_name(F.col("file_name"), prefix, overrides).alias("dataset"),
-        L.records_of(F.col("content")).alias("records"),
-    )
-    meta = per_file.select(
-        "file_id",
-        "modified_at",
-        "dataset",
-        F.when(F.size("records") > F.lit(0), L.split_fields(F.element_at("records", 1))).alias("header"),
-        F.greatest(F.size("records") - F.lit(1), F.lit(0)).alias("rows_read"),
-    )
-    rows = meta.orderBy("modified_at", "file_id").collect()
-    return [_FileMeta(r.file_id, r.dataset, list(r.header or []), int(r.rows_read or 0)) for r in rows]
+    ragged = data.where(F.col("ragged").isNotNull()).select("file_id", F.col("ragged").alias("record"))
+    if not ragged.isEmpty():
+        merge_into_stored(ragged, f"{target.rstrip('/')}/{SET_ASIDE}")
 
 
 NUM, TXT, BOOL = "num", "txt", "bool"
@@ -181,7 +188,7 @@ def _per_file(spark: SparkSession, plans: list[_FilePlan], values: dict[str, lis
 def clean_files(spark: SparkSession, data: DataFrame, plans: list[_FilePlan]) -> DataFrame:
     """Every file cleaned with its own statistics, all files at once.
 
-    ``data`` holds one row per data record: ``(file_id, fields)`` with the fields as text.
+    ``data`` holds one row per data record: ``file_id`` and ``fields``, the fields as text.
     Rows are held as ``(file_id, _order, base, vals)`` where ``vals`` is an array of
     ``(num, txt)``. Medians, modes and quartiles are computed per (file, column) for all files in
     shared jobs; the small per-file tables of fill values and fences are broadcast (one row per
@@ -336,14 +343,14 @@ def ingest_files(
     Returns one audit entry per file in arrival order.
     """
     listed = files.where(L.is_listed(F.col("file_name"), F.col("size_bytes")))
-    metas = _file_metadata(listed, prefix, overrides)
+    # Parsed once; every later step reads the records from the shared folder.
+    shared_dir(spark)
+    parsed = L.parsed_records(listed).checkpoint()
+    metas = _file_metadata(listed, parsed, prefix, overrides)
     if not metas:
         return []
-    data = L.csv_records(listed).where(F.col("record_no") > F.lit(0)).select("file_id", "fields")
-    inferred = {
-        (r.file_id, r.column_index): r.inferred_type
-        for r in L.infer_types(L.csv_fields(listed), string_columns).collect()
-    }
+    data = parsed.where(F.col("record_no") > F.lit(0))
+    inferred = {(r.file_id, r.column_index): r.inferred_type for r in L.infer_types(column_values(data), ()).collect()}
     return ingest_rows(spark, data, metas, inferred, target, string_columns)
 
 
@@ -355,7 +362,8 @@ def ingest_rows(
     target: str,
     string_columns: tuple[str, ...] = (L.CCN_HEADER,),
 ) -> list[FileAudit]:
-    """Clean and merge parsed files: ``data`` is ``(file_id, fields)``, ``metas`` in arrival order."""
+    """Clean and merge parsed files: ``data`` is ``(file_id, fields, ragged)``, ``metas`` in arrival order."""
+    set_aside(data, target)
     plans, base = [], 0
     for order, meta in enumerate(metas):
         names = L.deduplicated_names(meta.header)
@@ -422,7 +430,8 @@ def ingest_csv_paths(
     if not files:
         return []
     headers = {f.file_id: read_header(spark, f.path) for f in files}
-    data = csv_data_rows(spark, [(f.file_id, f.path, headers[f.file_id]) for f in files], multi_line)
+    shared_dir(spark)
+    data = csv_data_rows(spark, [(f.file_id, f.path, headers[f.file_id]) for f in files], multi_line).checkpoint()
     counts = {r["file_id"]: r["n"] for r in data.groupBy("file_id").agg(F.count(F.lit(1)).alias("n")).collect()}
     names = {f.file_id: f.file_name.lower() for f in files}
     datasets = {i: prefix + (overrides or {}).get(name, name.replace(".csv", "_parquet")) for i, name in names.items()}
@@ -430,10 +439,7 @@ def ingest_csv_paths(
         _FileMeta(f.file_id, datasets[f.file_id], headers[f.file_id], counts.get(f.file_id, 0))
         for f in files
     ]
-    long = data.select("file_id", F.posexplode("fields").alias("pos", "value")).select(
-        "file_id", (F.col("pos") + F.lit(1)).cast("int").alias("column_index"), F.lit("").alias("column_name"), "value"
-    )
-    inferred = {(r.file_id, r.column_index): r.inferred_type for r in L.infer_types(long, ()).collect()}
+    inferred = {(r.file_id, r.column_index): r.inferred_type for r in L.infer_types(column_values(data), ()).collect()}
     return ingest_rows(spark, data, metas, inferred, target, string_columns)
 
 

@@ -51,8 +51,8 @@ _RECORD = f"(?<![^\n])(?!\r?\n|\\z)(?:{_QUOTED})?+{_REST}(?:,(?:{_QUOTED})?+{_RE
 # One field: at the start of a record or after a comma.
 _FIELD = f"(?<=^|,)(?:{_QUOTED})?+[^,]*+"
 
-INTEGER_PATTERN = "^[+-]?[0-9]+$"
-DECIMAL_PATTERN = "^[+-]?(?:[0-9]+\\.?[0-9]*|\\.[0-9]+)(?:[eE][+-]?[0-9]+)?$|^[+-]?(?i:inf|infinity)$"
+INTEGER_PATTERN = "^[+-]?[0-9]+\\z"
+DECIMAL_PATTERN = "^[+-]?(?:[0-9]+\\.?[0-9]*|\\.[0-9]+)(?:[eE][+-]?[0-9]+)?\\z|^[+-]?(?i:inf|infinity)\\z"
 BOOLEAN_VALUES = ("True", "False")
 
 
@@ -147,6 +147,18 @@ def csv_records(files: DataFrame) -> DataFrame:
     )
 
 
+def parsed_records(files: DataFrame) -> DataFrame:
+    """``(file_id, record_no, fields, ragged)``: the records of ``csv_records``, the broken ones with their text.
+
+    ``ragged`` is a record's unchanged text if it has more or fewer fields than its file's header, else NULL.
+    """
+    header = split_fields(F.get("records", F.lit(0))).alias("header")
+    rows = file_records(files).select("file_id", header, F.posexplode("records").alias("record_no", "record"))
+    rows = rows.withColumn("fields", split_fields(F.col("record")))
+    ragged = F.when(F.size("fields") != F.size("header"), F.col("record"))
+    return rows.select("file_id", F.col("record_no").cast("long").alias("record_no"), "fields", ragged.alias("ragged"))
+
+
 def csv_headers(records: DataFrame) -> DataFrame:
     """``(file_id, header)``: the header fields of each file, unchanged."""
     return records.where(F.col("record_no") == F.lit(0)).select("file_id", F.col("fields").alias("header"))
@@ -209,6 +221,11 @@ def infer_types(fields: DataFrame, string_columns: tuple[str, ...] = (CCN_HEADER
     numbers; else ``boolean`` if all are True or False; else ``string``. A column without present
     values is ``double``. All files are typed by one aggregate.
     """
+    return column_profiles(fields, string_columns).drop("present")
+
+
+def column_profiles(fields: DataFrame, string_columns: tuple[str, ...] = (CCN_HEADER,)) -> DataFrame:
+    """:func:`infer_types` with the number of ``present`` values."""
     v = F.col("value")
     present = ~is_missing(v)
     pv = F.when(present, v)
@@ -235,7 +252,7 @@ def infer_types(fields: DataFrame, string_columns: tuple[str, ...] = (CCN_HEADER
         F.concat(F.col("column_name"), F.lit("."), nth.cast("string"))
     )
     return agg.select(
-        "file_id", "column_index", renamed.alias("column_name"), inferred.alias("inferred_type"), "missing"
+        "file_id", "column_index", renamed.alias("column_name"), inferred.alias("inferred_type"), "missing", F.col("_present").alias("present")
     )
 
 
