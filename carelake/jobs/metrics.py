@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carelake.functions.expressions import format_percent as _format_percent
 from carelake.operators.clean import clean_table
+from carelake.plans import correlation_confidence as confidence
 from carelake.plans import metrics as m
+from carelake.plans import readmission_model
 from carelake.plans import risk as r
 from carelake.session import read_table, work_path
 from carelake.sources.export import export_csv, read_exported_csv
@@ -168,3 +170,13 @@ def cleaned_state_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     providers = clean_table(_providers(spark, data_dir), exclude=("ccn",))
     vbp = clean_table(_vbp(spark, data_dir), exclude=("ccn",))
     return m.state_staffing_correlation(vbp, providers)
+
+
+def correlation_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staffing-readmission correlation per state and nationwide, with its 95 % limits."""
+    return confidence.correlation_confidence(_vbp(spark, data_dir), _providers(spark, data_dir))
+
+
+def predict_readmission(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted readmission rate of every facility, also of those without a published one."""
+    return readmission_model.predict_readmission(_providers(spark, data_dir), _vbp(spark, data_dir), read_table(spark, data_dir, "quality_measures"))

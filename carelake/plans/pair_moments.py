@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from carelake.session import shared_dir
 
 
-def _side(df: DataFrame, value: str, keys: list[str], flags: dict[str, Column], tag: str) -> DataFrame:
+def facility_moments(df: DataFrame, value: str, keys: list[str], flags: dict[str, Column], tag: str) -> DataFrame:
+    """One row per facility id (and ``keys``) with the moments of its values, named with ``tag``."""
     v = F.col(value).cast("double")
     return df.where(F.col(value).isNotNull() & F.col("ccn").isNotNull()).groupBy(
         F.col("ccn").cast("string").alias("ccn"), *keys
@@ -55,8 +56,8 @@ def pair_stats(
     y_flags = y_flags or {}
     x_flags = x_flags or {}
     keys = group if group else ["_all"]
-    left = _side(ys, y, group, y_flags, "y")
-    right = _side(xs, x, [], x_flags, "x")
+    left = facility_moments(ys, y, group, y_flags, "y")
+    right = facility_moments(xs, x, [], x_flags, "x")
     blocks = left.join(right, "ccn")
     if not group:
         blocks = blocks.withColumn("_all", F.lit(0))
