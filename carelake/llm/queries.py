@@ -64,7 +64,7 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of every document under the lower-casing word BPE vocabulary, starting from an empty cache."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     docs = read_table(spark, data_dir, "documents")
-    counts = token_counts.count_tokens(docs, model, work_path(spark, "token-counts"), normalise=token_counts.single_spaces)
+    counts = token_counts.count_tokens(docs, model, work_path(spark, "token-counts"), by_word=True)
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 

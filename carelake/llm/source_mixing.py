@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from carelake.llm.tables import stored
 
-MAX_RATE = 10_000.0
+# Largest mean of one Poisson draw. Higher rates are the sum of several independent draws.
+MAX_MEAN = 1_000.0
 
 
 def temperature_weights(docs: DataFrame, source: str = "source", text: str = "text", power: float = 0.5) -> DataFrame:
@@ -63,7 +64,7 @@ def repetition_rates(docs: DataFrame, weights: DataFrame, source: str = "source"
         return joined.withColumn("rate", F.lit(0.0))
     share = F.col("weight") / F.lit(float(total.w))
     rate = F.when(F.col("size") > 0, share * F.lit(float(epochs * total.s)) / F.col("size")).otherwise(0.0)
-    return joined.withColumn("rate", F.least(rate, F.lit(MAX_RATE)))
+    return joined.withColumn("rate", rate)
 
 
 def mix_sources(
@@ -80,19 +81,22 @@ def mix_sources(
     ``weights`` is ``(source, weight)``; see :func:`repetition_rates` for gaps in it. All columns of
     ``docs`` are kept as they are, whatever their names. Rows with the same id (repeats, or null ids)
     also draw by their text, so different texts draw apart and equal rows draw alike. An empty table
-    stays empty. Rates above 10,000 copies are held there.
+    stays empty.
 
     The order is random within and between output partitions: rows are dealt by a hash of id and copy
     number and sorted by it, so one large source spreads evenly over all tasks.
     """
     rates = repetition_rates(docs, weights, source, text, epochs).where("rate > 0")
-    rates = rates.select(F.col("source").alias("s"), poisson_table(F.col("rate")).alias("table"))
+    draws = F.greatest(F.ceil(F.col("rate") / F.lit(MAX_MEAN)).cast("int"), F.lit(1))
+    rates = rates.select(F.col("source").alias("s"), draws.alias("draws"), poisson_table(F.col("rate") / draws).alias("table"))
     columns = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")
     key = F.xxhash64(doc_id, text).alias("key")
     drawn = docs.select(columns, F.col(source).alias("source"), key).join(rates, F.col("source").eqNullSafe(F.col("s")))
-    u = uniform("key", seed=seed)
+    # Every draw becomes a row of its own, so that a document with very many copies needs no long list of them.
+    drawn = drawn.select("doc", "key", "table", F.explode(F.sequence(F.lit(1), F.col("draws"))).alias("draw"))
+    u = F.when(F.col("draw") == 1, uniform("key", seed=seed)).otherwise(uniform("key", "draw", seed=seed))
     copies = F.size(F.filter("table", lambda p: p < u))
-    rows = drawn.select("doc", "key", copies.alias("copies")).where("copies > 0")
-    rows = rows.select("doc", "key", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
-    place = F.xxhash64("key", "copy", F.lit(seed + 1))
+    rows = drawn.select("doc", "key", "draw", copies.alias("copies")).where("copies > 0")
+    rows = rows.select("doc", "key", "draw", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+    place = F.xxhash64("key", "draw", "copy", F.lit(seed + 1))
     return rows.select("doc", place.alias("place")).repartition("place").sortWithinPartitions("place").select("doc.*")

@@ -33,6 +33,14 @@ def test_mixing_meets_the_weights(spark):
     assert source_mixing.mix_sources(docs.limit(0), weights).count() == 0
 
 
+def test_a_tiny_source_meets_its_weight(spark):
+    docs = spark.createDataFrame([(0, "x", "x", "tiny")] + [(i, "word " * 100, "x", "large") for i in range(1, 61)], DOCS)
+    weights = spark.createDataFrame([("tiny", 1.0), ("large", 1.0)], "source string, weight double")
+    rate = {r.source: r.rate for r in source_mixing.repetition_rates(docs, weights).collect()}["tiny"]
+    copies = source_mixing.mix_sources(docs, weights).where("source = 'tiny'").count()
+    assert rate > 15_000 and math.isclose(copies, rate, rel_tol=0.04)
+
+
 def test_poisson_table_is_the_distribution(spark):
     for rate in (0.3, 4.0, 900.0):
         table = spark.range(1).select(source_mixing.poisson_table(F.lit(rate)).alias("t")).first().t
@@ -104,7 +112,7 @@ def test_token_counts_come_from_the_cache(spark, tmp_path):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer, cache = Tokenizer.from_file(model), str(tmp_path / "cache")
     texts = [*ODD, "again and again", "again  and\nagain", "again and again"]
-    count = lambda t: token_counts.count_tokens(docs_of(spark, t), model, cache, normalise=token_counts.single_spaces).collect()
+    count = lambda t: token_counts.count_tokens(docs_of(spark, t), model, cache, by_word=True).collect()
     expected = {(i, len((t or "").encode()), len(tokenizer.encode(t or "", add_special_tokens=False).ids)) for i, t in enumerate(texts)}
     assert {tuple(r) for r in count(texts)} == expected
     stored = spark.read.parquet(cache).count()
@@ -113,6 +121,17 @@ def test_token_counts_come_from_the_cache(spark, tmp_path):
     assert spark.read.parquet(cache).count() == stored + 1
 
 
+def test_words_are_counted_afresh_when_the_table_is_full(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_counts, "KNOWN_WORDS", 3)
+    counter = token_counts.word_counter(lambda words: [len(w) for w in words])
+    assert counter([b"a bb ccc", b"", b" dddd\ta\n"]) == [6, 0, 5] and counter([b"a a"]) == [2] and counter([b"e f gg"]) == [4]
+
+
+def test_empty_token_table(spark, tmp_path):
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    assert token_counts.count_tokens(docs_of(spark, ["a"]).limit(0), model, str(tmp_path / "cache")).isEmpty()
+
+
 def test_languages_are_told_apart(spark):
     # Made-up languages with letters of their own.
     draw = random.Random(3)
