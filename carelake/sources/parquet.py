@@ -28,7 +28,8 @@ _VERSION = re.compile(r"^version=(\d+)$")
 COMPRESSION = "snappy"
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path as it takes it."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -37,7 +38,7 @@ def _fs(spark: SparkSession, path: str):
 
 def _versions(spark: SparkSession, path: str) -> list[tuple[int, str, bool]]:
     """``(number, path, committed)`` of every version folder, oldest first."""
-    fs, jpath = _fs(spark, path)
+    fs, jpath = hadoop_fs(spark, path)
     if not fs.exists(jpath):
         return []
     out = []
@@ -55,20 +56,20 @@ def _versions(spark: SparkSession, path: str) -> list[tuple[int, str, bool]]:
 
 def _plain_entries(spark: SparkSession, path: str) -> list[str]:
     """Data files and folders at ``path`` that belong to no version."""
-    fs, jpath = _fs(spark, path)
+    fs, jpath = hadoop_fs(spark, path)
     found = [status.getPath() for status in fs.listStatus(jpath)]
     return sorted(p.toString() for p in found if p.getName()[0] not in "_." and not _VERSION.match(p.getName()))
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether anything is stored at ``path``."""
-    fs, jpath = _fs(spark, path)
+    fs, jpath = hadoop_fs(spark, path)
     return bool(fs.exists(jpath))
 
 
 def stored_below(spark: SparkSession, folder: str) -> dict[str, str]:
     """Name and path of every dataset stored directly below ``folder``, by name; none if it is missing."""
-    fs, jpath = _fs(spark, folder)
+    fs, jpath = hadoop_fs(spark, folder)
     if not fs.exists(jpath):
         return {}
     paths = [status.getPath() for status in fs.listStatus(jpath) if status.isDirectory()]
@@ -86,7 +87,7 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     if not exists(spark, path):
         return 0
     target = current_version(spark, path) or path
-    fs, jpath = _fs(spark, target)
+    fs, jpath = hadoop_fs(spark, target)
     return int(fs.getContentSummary(jpath).getLength())
 
 
