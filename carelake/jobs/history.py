@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carelake.plans import drop_checks
 from carelake.plans import facility_history as history
+from carelake.plans import value_drift
 from carelake.session import read_table, work_path
 
 
@@ -22,3 +23,11 @@ def quarterly_state_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_landing_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per CSV file: broken records, changed columns and types, and whether it was sent before."""
     return drop_checks.check_drops(read_table(spark, data_dir, "landing_files"), work_path(spark, "ragged-records"))
+
+
+def value_drift_watch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every file's numbers against the quartiles of all earlier files, from stored summaries of these."""
+    files = read_table(spark, data_dir, "landing_files")
+    values, path = value_drift.number_values(files), work_path(spark, "value-summaries")
+    value_drift.summarise_files(files, values).write.parquet(path)
+    return value_drift.value_drift(values, spark.read.parquet(path))

@@ -46,10 +46,7 @@ def check_drops(files: DataFrame, aside: str) -> DataFrame:
         F.count_if(F.col("record_no") > 0).alias("records"),
         F.count("ragged").alias("ragged_records"),
     )
-    headers = parsed.where("record_no = 0").select(F.col("file_id").alias("id"), F.col("fields").alias("header"))
-    values = parsed.where("record_no > 0 and ragged is null").join(headers, F.col("file_id") == F.col("id"))
-    values = values.select("file_id", F.posexplode(F.arrays_zip(F.col("header"), F.col("fields"))).alias("pos", "cell"))
-    values = values.select("file_id", (F.col("pos") + 1).alias("column_index"), F.col("cell.header").alias("column_name"), F.col("cell.fields").alias("value"))
+    values = L.record_cells(parsed.where("ragged is null"))
     typed = L.column_profiles(values).where("present > 0").groupBy("file_id").agg(F.collect_list(F.struct("column_name", "inferred_type")).alias("types"))
 
     checked = csv.join(counts, "file_id", "left").join(typed, "file_id", "left")

@@ -159,6 +159,17 @@ def parsed_records(files: DataFrame) -> DataFrame:
     return rows.select("file_id", F.col("record_no").cast("long").alias("record_no"), "fields", ragged.alias("ragged"))
 
 
+def record_cells(parsed: DataFrame) -> DataFrame:
+    """``(file_id, column_index, column_name, value)`` of the data records of ``parsed_records``.
+
+    A column without a name in the header is left out; a short record has NULLs at its end.
+    """
+    headers = parsed.where("record_no = 0").select(F.col("file_id").alias("id"), F.col("fields").alias("header"))
+    rows = parsed.where("record_no > 0").join(headers, F.col("file_id") == F.col("id"))
+    cells = rows.select("file_id", F.posexplode(F.arrays_zip(F.col("header").alias("column_name"), F.col("fields").alias("value"))).alias("pos", "cell"))
+    return cells.select("file_id", (F.col("pos") + F.lit(1)).alias("column_index"), "cell.*").where("column_name is not null")
+
+
 def csv_headers(records: DataFrame) -> DataFrame:
     """``(file_id, header)``: the header fields of each file, unchanged."""
     return records.where(F.col("record_no") == F.lit(0)).select("file_id", F.col("fields").alias("header"))
