@@ -7,7 +7,7 @@ models (Viterbi), the best merge of two neighbours, again and again, for BPE mod
 ranks and do not add up.
 
 The encoded words of highest count go to every task as a dictionary of bounded size. A word outside it is
-rare; its pieces are merged where it stands, by the same rule, so no text has to be shuffled.
+rare; it is split where it stands, by the same rule, so no text has to be shuffled.
 """
 
 from __future__ import annotations
@@ -38,6 +38,8 @@ class Pieces:
     ids: dict[str, int]
     bytes: list[int]
     pattern: str = field(default="")
+    unigram: bool = field(default=False)
+    longest: int = field(default=0)
 
     def spell(self, symbols: list[str]) -> bytes:
         """Ids of the symbols as 32-bit integers; a symbol without a piece is spelled in bytes."""
@@ -47,6 +49,32 @@ class Pieces:
             found += [known] if known is not None else [self.bytes[b] for b in symbol.encode()]
         return np.array(found, np.int32).tobytes()
 
+    def split(self, word: str) -> list[str]:
+        """The pieces of one word, by the rule of the model's type."""
+        return self.best_path(word) if self.unigram else self.merge(word)
+
+    def best_path(self, word: str) -> list[str]:
+        """The symbols with the highest sum of scores; of equal sums, the one with the longer last piece.
+
+        A letter that is no piece may stand for itself, at less than any piece.
+        """
+        best: list[tuple[float, int] | None] = [(0.0, 0)] + [None] * len(word)
+        for start in range(len(word)):
+            before = best[start][0]
+            for end in range(start + 1, min(start + self.longest, len(word)) + 1):
+                score = self.scores.get(word[start:end])
+                if score is None:
+                    if end > start + 1:
+                        continue
+                    score = self.scores[""]
+                if best[end] is None or before + score > best[end][0]:
+                    best[end] = before + score, start
+        found, end = [], len(word)
+        while end:
+            found.append(word[best[end][1] : end])
+            end = best[end][1]
+        return found[::-1]
+
     def merge(self, word: str) -> list[str]:
         """Join the best-scoring neighbours of a word until none forms a piece; the leftmost of equals first."""
         if len(word) > MAX_WORD:
@@ -94,6 +122,42 @@ class Pieces:
         return [p for p in parts if p]
 
 
+def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
+    """Number and value of the fields of a protocol buffer message; fixed-size values come as bytes."""
+    at = 0
+
+    def varint() -> int:
+        nonlocal at
+        value = shift = 0
+        while True:
+            byte = message[at]
+            at += 1
+            value |= (byte & 127) << shift
+            shift += 7
+            if byte < 128:
+                return value
+
+    while at < len(message):
+        number, kind = divmod(varint(), 8)
+        if kind == 0:
+            yield number, varint()
+        else:
+            size = {1: 8, 5: 4}.get(kind) or varint()
+            yield number, message[at : at + size]
+            at += size
+
+
+def is_unigram(model_file: str) -> bool:
+    """Whether a SentencePiece model is of the unigram type; word and letter models are refused."""
+    with open(model_file, "rb") as file:
+        training = next((value for number, value in _fields(file.read()) if number == 2), b"")
+    # In the training settings, field 3 is the type: 1, also if absent, is unigram and 2 is BPE.
+    kind = next((value for number, value in _fields(training) if number == 3), 1)
+    if kind not in (1, 2):
+        raise ValueError("only unigram and BPE models are supported")
+    return kind == 1
+
+
 def load_pieces(model_file: str) -> Pieces:
     """Read a SentencePiece model with byte pieces; control and unknown pieces take no part in encoding."""
     import sentencepiece
@@ -104,7 +168,12 @@ def load_pieces(model_file: str) -> Pieces:
     plain = [i for i in range(size) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
     ids = {names[i]: i for i in plain}
     spelled = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-    return Pieces(names, {names[i]: model.get_score(i) for i in plain}, ids, spelled, word_pattern(ids))
+    scores, unigram = {names[i]: model.get_score(i) for i in plain}, is_unigram(model_file)
+    pattern, longest = word_pattern(ids), max(map(len, ids), default=1)
+    if unigram:
+        # What a letter without a piece costs, as in the library: 10 below the worst piece.
+        scores[""] = min(scores.values(), default=0.0) - 10
+    return Pieces(names, scores, ids, spelled, pattern, unigram, longest)
 
 
 def word_pattern(pieces: dict[str, int]) -> str:
@@ -158,11 +227,11 @@ def lattice(words: DataFrame, pieces: DataFrame) -> DataFrame:
 
 def best_path(word: Column, edges: Column) -> Column:
     """Viterbi: the pieces with the highest sum of scores that spell the word; null if none do."""
-    start = F.array(F.struct(F.lit(0.0).alias("score"), F.array().cast("array<string>").alias("path")))
+    start = F.array(F.struct(F.lit(0.0).alias("score"), F.lit(0).alias("longer"), F.array().cast("array<string>").alias("path")))
 
     def step(state: Column, end: Column) -> Column:
         into = F.filter(edges, lambda e: (e["end"] == end + 1) & F.get(state, e["start"] - 1)["score"].isNotNull())
-        reached = F.transform(into, lambda e: F.struct((F.get(state, e["start"] - 1)["score"] + e["score"]).alias("score"), F.concat(F.get(state, e["start"] - 1)["path"], F.array(e["piece"])).alias("path")))
+        reached = F.transform(into, lambda e: F.struct((F.get(state, e["start"] - 1)["score"] + e["score"]).alias("score"), F.negate(e["start"]).alias("longer"), F.concat(F.get(state, e["start"] - 1)["path"], F.array(e["piece"])).alias("path")))
         return F.concat(state, F.array(F.array_max(reached)))
 
     return F.aggregate(F.sequence(F.lit(1), F.length(word)), start, step, lambda state: F.element_at(state, -1)["path"])
@@ -201,18 +270,18 @@ def encode_words(words: DataFrame, pieces: DataFrame, unigram: bool = False) ->
 
 
 def piece_table(spark: SparkSession, pieces: Pieces) -> DataFrame:
-    return spark.createDataFrame(pd.DataFrame({"piece": list(pieces.scores), "score": list(pieces.scores.values())}))
+    return spark.createDataFrame(pd.DataFrame({"piece": list(pieces.ids), "score": [pieces.scores[p] for p in pieces.ids]}))
 
 
 class _Dictionary(dict):
-    """Encoded words; a word that is missing is merged on the spot and kept while there is room."""
+    """Encoded words; a word that is missing is split on the spot and kept while there is room."""
 
     def __init__(self, known: dict[str, bytes], pieces: Pieces):
         super().__init__(known)
         self.pieces, self.room = pieces, len(known) + DICTIONARY // 4
 
     def __missing__(self, word: str) -> bytes:
-        found = self.pieces.spell(self.pieces.merge(word))
+        found = self.pieces.spell(self.pieces.split(word))
         if len(self) < self.room and len(word) <= MAX_WORD:
             self[word] = found
         return found
@@ -224,15 +293,15 @@ def word_dictionary(docs: DataFrame, pieces: Pieces, text: str = "text", size: i
     # The words are few bytes but much work, so their number of tasks is given and not left to their size.
     tasks = 4 * docs.sparkSession.sparkContext.defaultParallelism
     top = words.orderBy(F.desc("n"), "word").limit(size).select("word").repartition(tasks, "word")
-    found = encode_words(top, piece_table(docs.sparkSession, pieces)).toArrow()
+    found = encode_words(top, piece_table(docs.sparkSession, pieces), pieces.unigram).where("pieces is not null").toArrow()
     return {word: pieces.spell(symbols) for word, symbols in zip(found["word"].to_pylist(), found["pieces"].to_pylist())}
 
 
 def encode_texts(docs: DataFrame, pieces: Pieces, text: str = "text", into: str = "piece_ids") -> DataFrame:
     """The documents with the ids of their pieces in a new column ``into`` (array of int).
 
-    The ids are those of the SentencePiece library for the same BPE model, without begin and end. A null text
-    has null ids, an empty one none. Other columns stay as they are; one already called ``into`` is replaced.
+    The ids are those of the SentencePiece library for the same model, without begin and end. A null text
+    has null ids, an empty one none. Repeated rows and null ids are encoded like all others, and an empty table gives an empty result. Other columns stay as they are; one already called ``into`` is replaced.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast((word_dictionary(docs, pieces, text), pieces))

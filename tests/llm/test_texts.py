@@ -156,6 +156,29 @@ def test_pieces_equal_the_library_and_decode(spark):
         assert row.decoded == row.text
 
 
+def test_unigram_models_encode_like_the_library(spark, tmp_path, monkeypatch):
+    model_file = pytest.importorskip("sentencepiece.sentencepiece_model_pb2")
+    import sentencepiece
+
+    # The vocabulary of the given model as a unigram model with made-up scores.
+    model = model_file.ModelProto()
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model.ParseFromString(file.read())
+    assert not sentence_pieces.is_unigram(file.name)
+    draw = random.Random(6)
+    for piece in model.pieces:
+        piece.score = draw.uniform(-16, -4)
+    model.trainer_spec.model_type = model.trainer_spec.UNIGRAM
+    path = tmp_path / "unigram.model"
+    path.write_bytes(model.SerializeToString())
+    pieces, library = sentence_pieces.load_pieces(str(path)), sentencepiece.SentencePieceProcessor(model_file=str(path))
+    texts = [t for t in ODD if t] + ["The quick brown fox, jumping: 12.5 % of them 漢字 \u0a03!", "unbelievable internationalization"]
+    for size in (sentence_pieces.DICTIONARY, 1):
+        monkeypatch.setattr(sentence_pieces.word_dictionary, "__defaults__", ("text", size))
+        found = sentence_pieces.encode_texts(docs_of(spark, texts), pieces).collect()
+        assert {r.doc_id: r.piece_ids for r in found} == dict(enumerate(library.encode(texts)))
+
+
 def test_lattice_finds_the_best_unigram_path(spark):
     scores = {"a": -2.0, "b": -2.5, "ab": -3.0, "ba": -2.2, "aba": -6.0, "bb": -1.0}
     words = ["".join(w) for n in range(1, 6) for w in itertools.product("ab", repeat=n)]
