@@ -52,13 +52,13 @@ def anchor_runs(data: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.
 def _runs(docs: DataFrame, length: int) -> DataFrame:
     """``(anchor, bytes, doc_id, first, size)`` per run.
 
-    Where a batch of documents holds the same run more than once, only the smallest document's stands for
+    Where a few megabytes of documents hold the same run more than once, only the smallest document's stands for
     it; the others are known to be removed and carry a negative size and an anchor of their own. So even a
-    line found in every document reaches the shuffle once per batch under its anchor.
+    line found in every document reaches the shuffle once for each such portion under its anchor.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in tx.portions(whole)):
             ids = batch["doc_id"].to_numpy()
             found = [anchor_runs(tx.as_bytes(value.as_py()), length) for value in batch["text"]]
             if not found:

@@ -113,6 +113,14 @@ def blocks(column: pa.Array | pa.ChunkedArray, size: int = 1 << 21) -> Iterator[
             first, held = row, 0
 
 
+def portions(batch: pa.RecordBatch, size: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows with about ``size`` bytes of ``text`` each, to bound what is held at once."""
+    total = np.cumsum([len(value.as_buffer()) if value.is_valid else 0 for value in batch["text"]])
+    edges = np.flatnonzero(np.diff(total // size)) + 1 if len(total) else []
+    for start, end in zip([0, *edges], [*edges, len(batch)]):
+        yield batch.slice(start, end - start)
+
+
 def word_blocks(column: pa.Array | pa.ChunkedArray, size: int = 1 << 21) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """The runs of ``blocks`` with their words.
 
