@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carelake.plans import citation_follow_up as follow_up
 from carelake.plans import inspections as ins
-from carelake.session import read_table
+from carelake.plans import star_rating, weekly_report
+from carelake.plans.ingest import ingest_files
+from carelake.session import read_table, work_path
 
 
 def citations_by_state_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,3 +60,25 @@ def facility_star_rating_check(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "vbp_performance"),
         read_table(spark, data_dir, "health_citations"),
     )
+
+
+def inspection_star_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One to five stars per facility from its citations, against the facilities of its state."""
+    return star_rating.inspection_star_rating(read_table(spark, data_dir, "providers"), read_table(spark, data_dir, "health_citations"))
+
+
+def weekly_state_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New citations, fines and payment denials per state and week; also saved as one text document per week."""
+    tables = [read_table(spark, data_dir, t) for t in ("health_citations", "penalties", "citation_tags")]
+    path = work_path(spark, "weekly-report")
+    weekly_report.weekly_state_report(*tables).write.parquet(f"{path}/figures")
+    report = spark.read.parquet(f"{path}/figures")
+    weekly_report.save_reports(report, f"{path}/documents")
+    return report
+
+
+def citation_follow_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the citation exports into a stored table, and follow every citation through them."""
+    files = read_table(spark, data_dir, "inspection_files")
+    ingest_files(spark, files, work_path(spark, "ingest"))
+    return follow_up.citation_follow_up(files)

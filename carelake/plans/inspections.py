@@ -26,6 +26,15 @@ def distinct_citations(citations: DataFrame) -> DataFrame:
     return citations.select(*[col(c) for c in keep]).distinct()
 
 
+def citation_arrivals(citations: DataFrame) -> DataFrame:
+    """One row per deficiency with its first arrival as ``received_at``; its text is replaced by a digest.
+
+    Like :func:`distinct_citations`, but long texts are compared by their digests, so they aren't shuffled.
+    """
+    same = [F.sha2(col(c), 256).alias(c) if c == "deficiency_text" else col(c) for c in citations.columns if c != "received_at"]
+    return citations.groupBy(*same).agg(F.min("received_at").alias("received_at"))
+
+
 def citations_by_state_category(citations: DataFrame, tags: DataFrame) -> DataFrame:
     """Per state and deficiency category: citations, facilities cited and severe citations.
 

@@ -12,6 +12,9 @@ the same files, and a failed rewrite leaves the previous version in place. Appen
 unchanged (or only added) columns writes more part files into the current version; readers
 merge the schemas of those files by column name.
 
+A dataset that is no longer wanted gets a last version that holds only the marker ``_WITHDRAWN``: it reads as never
+stored, while readers of the version before keep their files.
+
 A plain Parquet folder without versions is read as it is, so tables written by other tools load
 as history too. File-system access goes through Hadoop's FileSystem API, so any Hadoop-compatible
 store (HDFS, S3A, ABFS, local) works.
@@ -26,6 +29,7 @@ from pyspark.sql import types as T
 
 _VERSION = re.compile(r"^version=(\d+)$")
 COMPRESSION = "snappy"
+WITHDRAWN = "_WITHDRAWN"
 
 
 def hadoop_fs(spark: SparkSession, path: str):
@@ -68,12 +72,16 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def stored_below(spark: SparkSession, folder: str) -> dict[str, str]:
-    """Name and path of every dataset stored directly below ``folder``, by name; none if it is missing."""
+    """Name and path of every dataset stored directly below ``folder``, by name; none if it is missing.
+
+    Withdrawn datasets are left out.
+    """
     fs, jpath = hadoop_fs(spark, folder)
     if not fs.exists(jpath):
         return {}
     paths = [status.getPath() for status in fs.listStatus(jpath) if status.isDirectory()]
-    return {p.getName(): p.toString() for p in sorted(paths, key=lambda p: p.getName())}
+    found = {p.getName(): p.toString() for p in sorted(paths, key=lambda p: p.getName())}
+    return {name: path for name, path in found.items() if not is_withdrawn(spark, path)}
 
 
 def current_version(spark: SparkSession, path: str) -> str | None:
@@ -82,6 +90,12 @@ def current_version(spark: SparkSession, path: str) -> str | None:
     return committed[-1] if committed else None
 
 
+def is_withdrawn(spark: SparkSession, path: str) -> bool:
+    """Whether the dataset at ``path`` was withdrawn and not stored again since."""
+    target = current_version(spark, path)
+    return target is not None and exists(spark, f"{target}/{WITHDRAWN}")
+
+
 def stored_bytes(spark: SparkSession, path: str) -> int:
     """Bytes of the current version at ``path`` (0 when nothing is stored), from file metadata."""
     if not exists(spark, path):
@@ -103,7 +117,7 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
     write never finished. A folder that exists but cannot be read (corrupt or foreign files, denied
     access) raises, so a later write can never overwrite data it failed to read.
     """
-    if not exists(spark, path):
+    if not exists(spark, path) or is_withdrawn(spark, path):
         return empty_frame(spark)
     versions = _versions(spark, path)
     target = current_version(spark, path)
@@ -115,20 +129,31 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("mergeSchema", "true").parquet(target or path)
 
 
+def _next_version(spark: SparkSession, path: str) -> str:
+    versions = _versions(spark, path)
+    number = (versions[-1][0] + 1) if versions else 1
+    return f"{path.rstrip('/')}/version={number:06d}"
+
+
 def replace_stored(df: DataFrame, path: str) -> str:
     """Store ``df`` as a new complete version at ``path`` and return the version's path.
 
     Safe when ``df`` is computed from the rows stored at ``path``: the old version is neither
     overwritten nor deleted, and it stays current until the new one is committed.
     """
-    spark = df.sparkSession
-    versions = _versions(spark, path)
-    number = (versions[-1][0] + 1) if versions else 1
-    target = f"{path.rstrip('/')}/version={number:06d}"
+    target = _next_version(df.sparkSession, path)
     df.write.mode("errorifexists").option("compression", COMPRESSION).parquet(target)
     return target
 
 
+def withdraw_stored(spark: SparkSession, path: str) -> None:
+    """Make the dataset at ``path`` read as never stored. Its data files stay for readers that began before."""
+    target = _next_version(spark, path)
+    for marker in (WITHDRAWN, "_SUCCESS"):
+        fs, file = hadoop_fs(spark, f"{target}/{marker}")
+        fs.create(file, False).close()
+
+
 def append_stored(df: DataFrame, path: str) -> str:
     """Append rows to the current version at ``path`` (creating the first version if needed).
 
@@ -137,7 +162,7 @@ def append_stored(df: DataFrame, path: str) -> str:
     """
     spark = df.sparkSession
     target = current_version(spark, path)
-    if target is None:
+    if target is None or is_withdrawn(spark, path):
         history = read_stored(spark, path)
         # A plain Parquet table from elsewhere becomes the first version, its own files untouched.
         return replace_stored(history.unionByName(df, allowMissingColumns=True) if history.columns else df, path)
