@@ -26,6 +26,7 @@ from __future__ import annotations
 
 import datetime
 import math
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, Window
@@ -188,12 +189,17 @@ def exact_modes(df: DataFrame, columns: list[str]) -> dict[str, Any]:
     hashes = df.select(F.explode(F.array_compact(F.array(*entries))).alias("e")).select("e.*")
     shared_dir(df.sparkSession)
     counts = hashes.groupBy("cid", "h1", "h2").agg(F.count(F.lit(1)).alias("c")).checkpoint()
+    # Every column reads only itself, all in one job; of the values counted most often the smallest remains.
+    smallest = []
     for cid, most in counts.groupBy("cid").agg(F.max("c")).collect():
-        c = columns[cid]
         winners = counts.where((F.col("cid") == cid) & (F.col("c") == most))
-        values = df.select(col(c).alias("value"), *_value_hashes(col(c))).where("value is not null")
-        value = values.join(winners, ["h1", "h2"], "left_semi").select("value").orderBy("value").first()[0]
-        modes[c] = value.astimezone(datetime.UTC) if isinstance(types[c], T.TimestampType) else value
+        values = df.select(col(columns[cid]).alias("value"), *_value_hashes(col(columns[cid]))).where("value is not null")
+        smallest.append(values.join(winners, ["h1", "h2"], "left_semi").agg(F.min("value").alias(str(cid))))
+    if smallest:
+        found = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), smallest)
+        for cid, value in found.agg(*[F.max(col(c)).alias(c) for c in found.columns]).first().asDict().items():
+            c = columns[int(cid)]
+            modes[c] = value.astimezone(datetime.UTC) if isinstance(types[c], T.TimestampType) else value
     return modes
 
 
