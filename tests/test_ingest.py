@@ -6,6 +6,7 @@ import csv
 import datetime as dt
 import io
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -316,3 +317,11 @@ def test_a_plain_parquet_table_is_continued(spark, tmp_path):
     batch = spark.createDataFrame([(2, "b"), (3, "c")], "k long, v string")
     assert ing.merge_into_stored(batch, path) == 1
     assert sorted(tuple(r) for r in read_stored(spark, path).collect()) == [(1, "a"), (2, "b"), (3, "c")]
+
+
+def test_parsing_a_long_file_takes_time_in_proportion(spark):
+    lines = "\n".join(f"{i},made-up text {i}" for i in range(100_000))
+    files = spark.createDataFrame([(1, "x.csv", len(lines), "id,text\n" + lines)], "file_id long, file_name string, size_bytes long, content string")
+    began = time.monotonic()
+    assert L.parsed_records(files).agg(F.sum(F.size("fields"))).first()[0] == 200_002
+    assert time.monotonic() - began < 30
