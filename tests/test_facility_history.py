@@ -7,6 +7,7 @@ import datetime as dt
 import io
 import itertools
 import os
+import time
 
 import pytest
 
@@ -161,3 +162,16 @@ def test_episodes_survive_restarts(spark, data_root, odd_files, tmp_path):
         ("02", "over_capacity", 1, day(1), None, 2, 1.1),
         ("03", "over_capacity", 4, day(11), None, 1, 1.1),
     }
+
+
+def test_many_facilities_are_followed_together(spark, tmp_path):
+    """Two made-up exports: half of the facilities recover in the second."""
+    header = "CMS Certification Number (CCN),Reported Total Nurse Staffing Hours per Resident per Day"
+    export = lambda hours: "\n".join([header, *(f"{i:06d},{hours(i)}" for i in range(30_000))])
+    texts = [export(lambda i: 3.5), export(lambda i: 3.0 + 2 * (i % 2))]
+    rows = [(k, "drop", "nh_providerinfo.csv", len(t), dt.datetime(2024, 1 + k, 1), t) for k, t in enumerate(texts)]
+    files = spark.createDataFrame(rows, "file_id long, folder string, file_name string, size_bytes long, modified_at timestamp_ntz, content string")
+    began = time.monotonic()
+    found = episodes(spark, files, tmp_path, [[0], [1]], 1).groupBy("closed_at", "breaches", "worst").count().collect()
+    assert {tuple(r) for r in found} == {(None, 2, 3.0, 15_000), (dt.datetime(2024, 2, 1), 1, 3.5, 15_000)}
+    assert time.monotonic() - began < 40
