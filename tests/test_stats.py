@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from carelake.functions.stats import approx_quantiles, exact_modes, exact_quantiles
+from carelake.functions.stats import approx_quantiles, exact_modes, exact_quantiles, quantiles_of_values
 from carelake.operators.clean import clean_table
 from carelake.operators.impute import fill_median, fill_mode
 from carelake.operators.outliers import cap_outliers, iqr_fences
@@ -144,3 +144,12 @@ def test_modes_of_long_texts_tie_to_the_smallest(spark):
     texts = [("x" * 5000 + str(i % 7),) for i in range(20)] + [("",), (None,)]
     df = spark.createDataFrame(texts, "t string")
     assert exact_modes(df, ["t"]) == {"t": "x" * 5000 + "0"}
+
+
+def test_short_columns_have_the_same_quantiles(spark):
+    values = [(0, v) for v in (3.0, -0.0, 0.0, 3.0, float("inf"), 1.1, 0.7)] + [(2, 5.5)] + [(3, k / 7) for k in range(50)]
+    frame = spark.createDataFrame(values, "cid int, value double")
+    probs = [0.25, 0.5, 0.75]
+    divided = quantiles_of_values(frame, 4, probs)
+    assert divided[1] == [None] * 3 and divided[2] == [5.5] * 3
+    assert str(quantiles_of_values(frame, 4, probs, longest=50)) == str(divided)
