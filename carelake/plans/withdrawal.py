@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.operators.merge import new_rows
-from carelake.plans.ingest import SET_ASIDE, ingest_files
-from carelake.session import work_path
+from carelake.functions.expressions import col
+from carelake.operators.merge import union_by_name
+from carelake.plans.ingest import SET_ASIDE, CleanedFiles, cleaned_files, dataset_table
 from carelake.sources import landing as L
 from carelake.sources.parquet import empty_frame, exists, read_stored, replace_stored, withdraw_stored
 
@@ -16,17 +16,26 @@ def _types(table: DataFrame) -> dict:
     return {f.name: f.dataType for f in table.schema.fields}
 
 
+_STORED, _KEPT, _LEAVING = 1, 2, 4
+
+
 def _without(spark: SparkSession, path: str, kept: DataFrame, withdrawn: DataFrame) -> DataFrame | None:
     """What the table at ``path`` should hold from now on; ``None`` if it holds just that already."""
     before = read_stored(spark, path)
     if not before.columns:
         return None
-    if kept.columns and not new_rows(kept, before).isEmpty():
+    # All three are compared in one pass: every distinct row with the tables that hold it.
+    rows = before.withColumn("_held", F.lit(_STORED))
+    for table, mark in ((kept, _KEPT), (withdrawn, _LEAVING)):
+        if table.columns:
+            rows = union_by_name(rows, table.withColumn("_held", F.lit(mark)))
+    held = rows.groupBy(*[col(c) for c in rows.columns if c != "_held"]).agg(F.bit_or("_held").alias("_held"))
+    found = {r["_held"] for r in held.select("_held").distinct().collect()}
+    if any(marks & _KEPT and not marks & _STORED for marks in found):
         raise ValueError(f"{path} lacks rows of the given files; name only files that were ingested")
-    leaving = new_rows(before, kept)
-    if not new_rows(leaving, withdrawn).isEmpty():
+    if _STORED in found:
         raise ValueError(f"{path} holds rows that none of the given files delivered; they would be lost")
-    return None if _types(before) == _types(kept) and leaving.isEmpty() else kept
+    return None if _types(before) == _types(kept) and _STORED | _LEAVING not in found else kept
 
 
 def withdraw_folder(
@@ -37,14 +46,16 @@ def withdraw_folder(
     prefix: str = L.DATASET_PREFIX,
     string_columns: tuple[str, ...] = (L.CCN_HEADER,),
     overrides: dict[str, str] | None = None,
+    cleaned: CleanedFiles | None = None,
 ) -> None:
     """Withdraw the files of one landing folder from the tables that ``files`` were ingested into.
 
     Afterwards the tables below ``target`` equal those of an ingest of all other files: rows that another folder delivered
     too stay; columns and wider types that only this folder brought are gone; and a dataset that nothing else
-    delivered reads as never stored. The other arguments are those of the ingest.
+    delivered reads as never stored. ``cleaned`` are the same files as :func:`cleaned_files` gives them, if the caller has
+    them from the ingest; else they are cleaned here. The other arguments are those of the ingest.
 
-    Only datasets that the folder has files of are touched. They are ingested anew beside the stored ones, once without
+    Only datasets that the folder has files of are touched. They are built anew from the cleaned files, once without
     the folder and once from it alone. Every stored row must come from one of the two, else an error is raised before
     anything changes. Then each table gets its new version in one step, so a reader sees the old or the new
     table at any moment, and a withdrawal that was stopped can be started again. A folder that was never ingested
@@ -56,14 +67,19 @@ def withdraw_folder(
     datasets = [r.dataset for r in withdrawn.select(dataset.alias("dataset")).distinct().orderBy("dataset").collect()]
     if not datasets:
         return
-    stage = work_path(spark, "withdrawal")
-    ingest_files(spark, withdrawn, f"{stage}/withdrawn", prefix, string_columns, overrides)
-    ingest_files(spark, files.where(~mine & dataset.isin(datasets)), f"{stage}/kept", prefix, string_columns, overrides)
+    if cleaned is None:
+        cleaned = cleaned_files(spark, files.where(dataset.isin(datasets)), prefix, string_columns, overrides)
+    leaving = {r.file_id for r in withdrawn.select("file_id").collect()}
 
     target = target.rstrip("/")
     new = {}
     for name in datasets:
-        kept = _without(spark, f"{target}/{name}", read_stored(spark, f"{stage}/kept/{name}"), read_stored(spark, f"{stage}/withdrawn/{name}"))
+        kept = _without(
+            spark,
+            f"{target}/{name}",
+            dataset_table(spark, cleaned, name, lambda file_id: file_id not in leaving),
+            dataset_table(spark, cleaned, name, lambda file_id: file_id in leaving),
+        )
         if kept is not None:
             new[f"{target}/{name}"] = kept
     aside = f"{target}/{SET_ASIDE}"

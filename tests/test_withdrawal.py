@@ -63,6 +63,18 @@ def test_withdrawn_drop_leaves_no_trace(spark, drops):
     assert contents(spark, target) == contents(spark, ingested(spark, drops))
 
 
+def test_files_are_cleaned_once_for_ingest_and_withdrawal(spark, drops):
+    def jobs(name, step):
+        spark.sparkContext.setJobGroup(name, "")
+        step(work_path(spark, "ingest"))
+        spark.sparkContext.setJobGroup("others", "")
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+
+    ingest = jobs("ingest only", lambda target: ingest_files(spark, drops, target))
+    both = jobs("ingest and withdrawal", lambda target: ingest_and_withdraw(spark, drops, "two", target))
+    assert both < 2.5 * ingest
+
+
 def test_folder_never_ingested_changes_nothing(spark, drops):
     target = ingested(spark, drops.where("folder <> 'two'"))
     before = contents(spark, target)
