@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import threading
+
 import pytest
 
-from carelake.session import shared_dir, work_path
+from carelake.session import run_together, shared_dir, work_path
 
 
 class _Missing:
@@ -47,3 +49,15 @@ def test_configured_folder_is_used(spark):
     path = work_path(spark, "job")
     assert path.startswith(base + "/job-")
     assert work_path(spark, "job") != path
+
+
+def test_independent_steps_run_together(spark):
+    both = threading.Barrier(2, timeout=60)
+
+    def step(n):
+        both.wait()  # passes only while the other step runs too
+        return spark.range(n).count()
+
+    assert run_together(spark, lambda: step(3), lambda: step(5)) == [3, 5]
+    with pytest.raises(ZeroDivisionError):
+        run_together(spark, lambda: 1, lambda: 1 // 0)
