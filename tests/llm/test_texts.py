@@ -156,6 +156,13 @@ def test_pieces_equal_the_library_and_decode(spark):
         assert row.decoded == row.text
 
 
+def test_texts_are_encoded_once_when_their_ids_are_decoded(spark, capsys):
+    model = sentence_pieces.load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    sentence_pieces.decode_texts(sentence_pieces.encode_texts(docs_of(spark, ["a b", None]), model), model).explain()
+    plan = capsys.readouterr().out
+    assert plan.count(" [encode(") == plan.count("encode(") == 1
+
+
 def test_unigram_models_encode_like_the_library(spark, tmp_path, monkeypatch):
     model_file = pytest.importorskip("sentencepiece.sentencepiece_model_pb2")
     import sentencepiece
