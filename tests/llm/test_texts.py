@@ -6,6 +6,7 @@ import os
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -163,6 +164,23 @@ def test_texts_are_encoded_once_when_their_ids_are_decoded(spark, capsys):
     assert plan.count(" [encode(") == plan.count("encode(") == 1
 
 
+def test_long_batches_are_handed_on_in_portions(spark, monkeypatch):
+    import sentencepiece
+
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    library, model = sentencepiece.SentencePieceProcessor(model_file=file), sentence_pieces.load_pieces(file)
+    texts, steps, arrow_udf = [None, *["a few words of text"] * 50, None, "", "x" * 900, "last", None], [], F.arrow_udf
+    monkeypatch.setattr(F, "arrow_udf", lambda step, kind: steps.append(step) or arrow_udf(step, kind))
+    sentence_pieces.decode_texts(sentence_pieces.encode_texts(docs_of(spark, texts), model), model)
+    encode, decode = steps
+    monkeypatch.setattr(sentence_pieces, "PORTION", 200)
+    ids = list(encode(iter([pa.array(texts[:9]), pa.array(texts[9:])])))
+    whole = pa.chunked_array(ids)
+    assert len(ids) > 5 and whole.to_pylist() == [None if t is None else library.encode(t) for t in texts]
+    decoded = list(decode(iter([whole.combine_chunks()])))
+    assert len(decoded) > 5 and pa.chunked_array(decoded).to_pylist() == texts
+
+
 def test_unigram_models_encode_like_the_library(spark, tmp_path, monkeypatch):
     model_file = pytest.importorskip("sentencepiece.sentencepiece_model_pb2")
     import sentencepiece
